@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from landledger import config
 from landledger.functions import paths
 from landledger.session import job_folder
+from landledger.plans.sql_text import BASE
 from landledger.sources.tables import Tables
 
 CATALOG_COLUMNS = ["file_id", "run_id", "path", "year", "year_type", "category",
@@ -226,3 +227,54 @@ def route_files_to_pages(spark: SparkSession, source) -> DataFrame:
     p = F.coalesce("paths", F.array().cast("array<string>"))
     return out.select("run_id", "page", "keyword", p.alias("paths"),
                       F.size(p).cast("int").alias("n_paths"))
+
+
+# ------------------------------------------------------- reference SQL
+
+CATALOG_RUN_FILES_SQL = BASE + """
+SELECT file_id, run_id, path, year, year_type, category, base_name, base_ext, modified_at FROM cat
+"""
+
+CURRENT_RUN_FILES_SQL = BASE + """
+SELECT run_id, year, year_type, base_name, file_id, path, category, base_ext, modified_at FROM cur
+"""
+
+SUPERSEDED_FILES_SQL = BASE + """
+SELECT c.file_id, c.run_id, c.path, c.year, c.base_name, k.file_id AS superseded_by,
+       CAST(floor(date_diff('microsecond', c.modified_at, k.modified_at) / 1e6) AS BIGINT)
+         AS replaced_after_s
+FROM cat c JOIN cur k USING (run_id, year, year_type, base_name)
+WHERE c.year IS NOT NULL AND c.category IS NOT NULL AND c.file_id <> k.file_id
+"""
+
+RUN_SUMMARY_SQL = BASE + """,
+f AS (SELECT run_id, count(*) AS n_files, sum(size_bytes) AS total_bytes,
+             count(*) FILTER (WHERE size_bytes IS NULL) AS n_unknown_size
+      FROM run_files GROUP BY run_id),
+y AS (SELECT run_id, min(year) AS first_year, max(year) AS last_year,
+             count(DISTINCT year) AS n_years FROM cat WHERE year IS NOT NULL GROUP BY run_id),
+s AS (SELECT c.run_id, count(*) AS n_superseded
+      FROM cat c JOIN cur k USING (run_id, year, year_type, base_name)
+      WHERE c.year IS NOT NULL AND c.category IS NOT NULL AND c.file_id <> k.file_id
+      GROUP BY c.run_id)
+SELECT r.run_id, r.run_name, r.scenario, lower(trim(r.status)) AS status,
+       coalesce(f.n_files, 0) AS n_files, coalesce(f.total_bytes, 0) AS total_bytes,
+       coalesce(f.n_unknown_size, 0) AS n_unknown_size, y.first_year, y.last_year,
+       coalesce(y.n_years, 0) AS n_years, coalesce(s.n_superseded, 0) AS n_superseded
+FROM model_runs r LEFT JOIN f USING (run_id) LEFT JOIN y USING (run_id) LEFT JOIN s USING (run_id)
+"""
+
+STORAGE_BY_CATEGORY_SQL = BASE + """
+SELECT c.run_id, c.category, count(*) AS n_files,
+       coalesce(sum(f.size_bytes), 0) AS total_bytes,
+       count(*) FILTER (WHERE f.size_bytes IS NULL) AS n_unknown_size
+FROM cat c JOIN run_files f USING (file_id) GROUP BY c.run_id, c.category
+"""
+
+LATE_FILE_ARRIVALS_SQL = """
+SELECT file_id, run_id, path,
+       CASE WHEN contains(path, 'out_')
+            THEN CAST(NULLIF(regexp_extract(path, 'out_(\\d{4})', 1), '') AS INTEGER) END AS year,
+       CAST(floor(date_diff('microsecond', modified_at, listed_at) / 3600e6) AS BIGINT) AS lag_hours
+FROM run_files WHERE date_diff('microsecond', modified_at, listed_at) > 24 * 3600 * 1e6
+"""

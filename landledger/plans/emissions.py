@@ -18,6 +18,7 @@ from landledger import config
 from landledger.functions.text import collapsed_label
 from landledger.plans.catalog import single_year_files
 from landledger.plans.cells import cells_of, header_at, is_body
+from landledger.plans.sql_text import BASE
 from landledger.sources.tables import Tables
 
 AGL, AGM, NAG, TP = (config.AG_LANDUSE, config.AG_MANAGEMENT, config.NON_AG_LANDUSE,
@@ -295,3 +296,95 @@ def gas_allocation_check(spark: SparkSession, source) -> DataFrame:
             .select(*keys, "source_mt", "allocated_mt",
                     F.coalesce("share_sum", F.lit(1.0)).alias("share_sum"),
                     (F.col("allocated_mt") - F.col("source_mt")).alias("diff_mt")))
+
+
+# ------------------------------------------------------- reference SQL
+
+_SECTOR_FILES = BASE + """,
+sf AS (
+  SELECT file_id, run_id, year,
+    CASE base_name
+      WHEN 'GHG_emissions_separate_agricultural_landuse' THEN 'Agricultural Landuse'
+      WHEN 'GHG_emissions_separate_agricultural_management' THEN 'Agricultural Management'
+      WHEN 'GHG_emissions_separate_no_ag_reduction' THEN 'Non-Agricultural Landuse'
+      WHEN 'GHG_emissions_separate_transition_penalty' THEN 'Transition Penalty' END AS sector
+  FROM cur
+  WHERE year_type = 'single_year' AND base_name IN (
+    'GHG_emissions_separate_agricultural_landuse', 'GHG_emissions_separate_agricultural_management',
+    'GHG_emissions_separate_no_ag_reduction', 'GHG_emissions_separate_transition_penalty')
+),
+st AS (
+  SELECT sf.run_id, sf.year, sf.sector, c.value / 1e6 AS mt
+  FROM sf LEFT JOIN (SELECT m.file_id, m.value FROM matrix_cells m JOIN shape s USING (file_id)
+                     WHERE m.row_no = s.last_row AND m.col_no = s.last_col) c USING (file_id)
+),
+kept AS (
+  SELECT sf.run_id, sf.year, sf.sector, lu.rollup_label AS land_use, lu.land_category,
+         lu.land_use_category, m.header[2] AS irrigation,
+         coalesce(es.source_name, m.header[3]) AS source, m.value
+  FROM sf JOIN matrix_cells m USING (file_id) JOIN shape s USING (file_id)
+  JOIN land_uses lu ON lu.land_use = m.row_label
+  LEFT JOIN emission_sources es ON es.code = m.header[3]
+  WHERE m.row_no < s.last_row AND m.col_no < s.last_col
+    AND CASE WHEN sf.sector = 'Non-Agricultural Landuse'
+             THEN lu.land_use_category = 'Non-Agricultural Landuse'
+             ELSE lu.land_use_category IN ('Crop', 'Livestock') END
+),
+alloc AS (
+  SELECT k.*, coalesce(g.gas, 'CO2') AS gas, k.value / 1e6 * coalesce(g.share, 1.0) AS mt
+  FROM kept k LEFT JOIN (SELECT DISTINCT source_name, gas, share FROM gas_shares) g
+    ON g.source_name = k.source
+),
+net AS (
+  SELECT run_id, year, coalesce(sum(mt), 0) AS net_mt FROM st GROUP BY run_id, year
+)"""
+
+SECTOR_TOTALS_SQL = _SECTOR_FILES + "\nSELECT run_id, year, sector, mt FROM st"
+
+NET_EMISSIONS_SQL = _SECTOR_FILES + """
+SELECT run_id, year, net_mt,
+       sum(net_mt) OVER (PARTITION BY run_id ORDER BY year
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum_mt
+FROM net"""
+
+EMISSIONS_BY_SECTOR_SQL = _SECTOR_FILES + """
+SELECT run_id, year, sector, mt FROM st
+UNION ALL SELECT run_id, year, 'Net emission', net_mt FROM net"""
+
+EMISSION_FACTS_SQL = _SECTOR_FILES + """
+SELECT run_id, year, sector, land_use, land_category, any_value(land_use_category)
+         AS land_use_category, irrigation, source, gas, sum(mt) AS mt
+FROM alloc GROUP BY run_id, year, sector, land_use, land_category, irrigation, source, gas"""
+
+
+def _by_sql(sector: str, *keys: str) -> str:
+    k = ", ".join(keys)
+    return _SECTOR_FILES + f"""
+SELECT run_id, year, {k}, coalesce(sum(mt), 0) AS mt FROM alloc
+WHERE sector = '{sector}' GROUP BY run_id, year, {k}"""
+
+
+EMISSIONS_BY_GAS_SQL = _by_sql(AGL, "gas")
+EMISSIONS_BY_SOURCE_SQL = _by_sql(AGL, "source")
+EMISSIONS_BY_IRRIGATION_SQL = _by_sql(AGL, "irrigation")
+EMISSIONS_BY_LAND_USE_SQL = _by_sql(AGL, "land_use", "irrigation")
+NON_AG_SEQUESTRATION_SQL = _by_sql(NAG, "land_use_category")
+ABATEMENT_BY_IRRIGATION_SQL = _by_sql(AGM, "irrigation")
+TRANSITION_PENALTY_EMISSIONS_SQL = _by_sql(TP, "land_use")
+
+CATEGORY_TOTALS_SQL = _SECTOR_FILES + """
+SELECT run_id, year, sector, land_use_category, land_category,
+       CASE WHEN land_use_category = land_category THEN land_use_category
+            ELSE land_use_category || ' - ' || land_category END AS category_label,
+       coalesce(sum(mt), 0) AS mt
+FROM alloc WHERE sector IN ('Agricultural Landuse', 'Agricultural Management',
+                            'Non-Agricultural Landuse')
+GROUP BY run_id, year, sector, land_use_category, land_category"""
+
+EMISSIONS_START_END_SQL = _SECTOR_FILES + """,
+ag AS (SELECT * FROM alloc WHERE sector = 'Agricultural Landuse'),
+ends AS (SELECT run_id, min(year) AS fy, max(year) AS ly FROM ag GROUP BY run_id)
+SELECT run_id, year, irrigation, land_use, irrigation || ' (' || year || ')' AS label,
+       coalesce(sum(mt), 0) AS mt
+FROM ag JOIN ends USING (run_id) WHERE year = fy OR year = ly
+GROUP BY run_id, year, irrigation, land_use"""
