@@ -87,3 +87,7 @@ SETTINGS_COLUMNS = [
 
 # Largest lookup that may be broadcast to every task.
 MAX_LOOKUP_ROWS = 100_000
+
+# Largest number of current files whose selection may be broadcast to the
+# tasks scanning cells or lines (a few columns per file, well under 100 MB).
+MAX_BROADCAST_FILES = 1_000_000

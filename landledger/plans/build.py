@@ -10,6 +10,9 @@ the returned manifest.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,13 +24,10 @@ from landledger.sources.tables import Tables
 
 # Derived tables shared by several reports, in build order.
 SHARED_FACTS = [
-    ("catalog", catalog.catalog),
     ("current_files", catalog.current_files),
     ("quantity_facts", production.quantity),
     ("money_facts", money.money),
-    ("sector_cells", None),
     ("sector_totals", emissions.totals),
-    ("kept_emission_cells", emissions.kept_cells),
     ("allocated_emissions", emissions.allocated),
     ("managed_area_facts", area.managed),
     ("area_by_land_use", area.land_use_area),
@@ -36,6 +36,9 @@ SHARED_FACTS = [
     ("water_facts", water.water),
 ]
 
+# Report writes are small jobs; several run at once to keep all cores busy.
+PARALLEL_WRITES = 4
+
 
 def _wide(index, pivot, value, last=()):
     return lambda df, out: sink.write_wide_csv(df, out, index, pivot, value, last)
@@ -92,16 +95,38 @@ REPORTS = {
 
 
 def materialise_facts(t: Tables, folder: str) -> None:
-    """Write the shared derived tables once and swap in the written copies."""
-    for name, build in SHARED_FACTS:
-        df = emissions.sector_cells(t) if build is None else build(t)
+    """Write the shared derived tables once and swap in the written copies.
+
+    The catalog is written partitioned by run; the facts are written as they
+    are partitioned, without a shuffle, and read back so that every report
+    starts from the written copy instead of the cells.
+    """
+    catalog.write_catalog(catalog.catalog(t), f"{folder}/catalog")
+    t.replace("catalog", t.spark.read.parquet(f"{folder}/catalog")
+              .select(*catalog.CATALOG_COLUMNS))
+
+    def write(name, build):
         path = f"{folder}/{name}"
-        writer = df.write.mode("overwrite")
-        if "run_id" in df.columns:
-            writer = (df.repartition("run_id").write.mode("overwrite")
-                      .option("partitionOverwriteMode", "dynamic").partitionBy("run_id"))
-        writer.parquet(path)
-        t.replace(name, t.spark.read.parquet(path).select(*df.columns))
+        build(t).write.mode("overwrite").parquet(path)
+        return name, t.spark.read.parquet(path)
+
+    name, df = write(*SHARED_FACTS[0])
+    t.replace(name, df)
+    with ThreadPoolExecutor(PARALLEL_WRITES) as pool:
+        for name, df in pool.map(lambda nb: write(*nb), SHARED_FACTS[1:]):
+            t.replace(name, df)
+
+
+def _write_report(spark: SparkSession, t: Tables, name: str, out: str) -> DataFrame:
+    query, write = REPORTS[name]
+    df = query(spark, t).persist(StorageLevel.MEMORY_AND_DISK)
+    write(df, f"{out}/{name}")
+    counts = (df.groupBy("run_id").count()
+              .select("run_id", F.lit(name).alias("report"), F.col("count").alias("n")))
+    path = f"{out}/_manifest/{name}"
+    counts.write.mode("overwrite").parquet(path)
+    df.unpersist()
+    return spark.read.parquet(path)
 
 
 def report_build_all(spark: SparkSession, source, out_dir: str | None = None) -> DataFrame:
@@ -114,18 +139,10 @@ def report_build_all(spark: SparkSession, source, out_dir: str | None = None) ->
     t = Tables.of(spark, source)
     out = out_dir or job_folder(spark, "reports", t.folder or "frames")
     materialise_facts(t, f"{out}/_facts")
-    counts = []
-    for name, (query, write) in REPORTS.items():
-        df = query(spark, t)
-        long_path = f"{out}/_long/{name}"
-        (df.repartition("run_id").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(long_path))
-        written = spark.read.parquet(long_path).select(*df.columns)
-        write(written, f"{out}/{name}")
-        counts.append(written.groupBy("run_id").count()
-                      .select("run_id", F.lit(name).alias("report"), F.col("count").alias("n")))
-    n = counts[0]
-    for c in counts[1:]:
+    with ThreadPoolExecutor(PARALLEL_WRITES) as pool:
+        parts = list(pool.map(lambda n: _write_report(spark, t, n, out), REPORTS))
+    n = parts[0]
+    for c in parts[1:]:
         n = n.unionByName(c)
     runs = (catalog.current_files(t).select("run_id").distinct()
             .join(t.model_runs.select("run_id"), "run_id", "left_semi"))

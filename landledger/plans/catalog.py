@@ -61,6 +61,16 @@ def current_files(t: Tables) -> DataFrame:
     return t.memo("current_files", lambda: current_frame(catalog(t)))
 
 
+def file_selection(t: Tables, files: DataFrame) -> DataFrame:
+    """A selection of current files, broadcast when the current files are few enough.
+
+    Selections drive the joins with the content tables (cells, lines); the
+    content side is always the big one and is never broadcast.
+    """
+    return t.broadcast_if(files, "current_files", lambda: current_files(t),
+                          config.MAX_BROADCAST_FILES)
+
+
 def single_year_files(t: Tables) -> DataFrame:
     return current_files(t).filter(F.col("year_type") == "single_year")
 

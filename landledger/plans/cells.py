@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landledger.plans.catalog import file_selection
 from landledger.sources.tables import Tables
 
 
@@ -28,7 +29,7 @@ def cells_of(t: Tables, files: DataFrame) -> DataFrame:
     ``files`` holds file_id and any descriptive columns (not run_id, which the
     cells carry). Adds ``last_row`` and ``last_col``.
     """
-    cells = t.matrix_cells.join(files.drop("run_id"), "file_id")
+    cells = t.matrix_cells.join(file_selection(t, files.drop("run_id")), "file_id")
     return cells.join(file_shape(cells), "file_id")
 
 

@@ -15,8 +15,12 @@ from pyspark.sql import SparkSession
 
 
 def local_session(cores: int = 8, shuffle_partitions: int | None = None,
-                  app_name: str = "landledger") -> SparkSession:
-    """A local session with AQE on and the web UI off, for tests and benchmarks."""
+                  app_name: str = "landledger", max_split_bytes: str = "2m") -> SparkSession:
+    """A local session with AQE on and the web UI off, for tests and benchmarks.
+
+    Input splits are kept small so that the few-megabyte test tables still
+    spread over all local cores; a cluster keeps its own (larger) setting.
+    """
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app_name)
@@ -29,6 +33,8 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None,
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        .config("spark.sql.files.maxPartitionBytes", max_split_bytes)
+        .config("spark.sql.files.openCostInBytes", "256k")
     )
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")

@@ -29,6 +29,7 @@ class Tables:
         self.folder = folder.rstrip("/") if folder else None
         self._frames: dict[str, DataFrame] = dict(frames or {})
         self._derived: dict[str, DataFrame] = {}
+        self._flags: dict[str, bool] = {}
 
     @classmethod
     def of(cls, spark: SparkSession, source: "str | Tables") -> "Tables":
@@ -67,6 +68,19 @@ class Tables:
             self._derived[key] = F.broadcast(df) if n <= config.MAX_LOOKUP_ROWS else df
         return self._derived[key]
 
+    def broadcast_if(self, df: DataFrame, check: str, bound_of: Callable[[], DataFrame],
+                     max_rows: int) -> DataFrame:
+        """Mark ``df`` for broadcast when ``bound_of()`` (an upper bound on its
+        rows) has at most ``max_rows`` rows; the check runs once per bundle.
+
+        Without the mark the planner judges by compressed file sizes, which
+        can make it broadcast the big side of a join instead.
+        """
+        key = f"fits:{check}"
+        if key not in self._flags:
+            self._flags[key] = bound_of().limit(max_rows + 1).count() <= max_rows
+        return F.broadcast(df) if self._flags[key] else df
+
     def memo(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Build a derived table once per bundle."""
         if name not in self._derived:
