@@ -18,6 +18,7 @@ from landledger import config
 LOOKUPS = ("land_uses", "emission_sources", "gas_shares", "report_pages")
 GROWING = ("model_runs", "run_files", "matrix_cells", "quantity_rows",
            "water_rows")
+TABLES = LOOKUPS + GROWING
 
 
 class Tables:
