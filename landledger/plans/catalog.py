@@ -288,3 +288,51 @@ SELECT file_id, run_id, path,
        CAST(floor(date_diff('microsecond', modified_at, listed_at) / 3600e6) AS BIGINT) AS lag_hours
 FROM run_files WHERE date_diff('microsecond', modified_at, listed_at) > 24 * 3600 * 1e6
 """
+
+RUN_SETTINGS_PARSED_SQL = """
+WITH kv AS (
+  SELECT run_id,
+         list_transform(list_filter(string_split(settings, ';'), lambda x: contains(x, '=')),
+                        lambda x: {'k': trim(split_part(x, '=', 1)),
+                              'v': trim(x[strpos(x, '=') + 1:])}) AS items
+  FROM model_runs
+)
+SELECT run_id,
+  list_filter(items, lambda e: e.k = 'objective')[-1].v AS objective,
+  TRY_CAST(list_filter(items, lambda e: e.k = 'resfactor')[-1].v AS INTEGER) AS resfactor,
+  TRY_CAST(list_filter(items, lambda e: e.k = 'ghg_target_mt')[-1].v AS DOUBLE) AS ghg_target_mt,
+  list_filter(items, lambda e: e.k = 'water_limits')[-1].v AS water_limits,
+  TRY_CAST(list_filter(items, lambda e: e.k = 'solver_threads')[-1].v AS INTEGER) AS solver_threads,
+  list_filter(items, lambda e: e.k = 'years')[-1].v AS years
+FROM kv
+"""
+
+ROUTE_FILES_TO_PAGES_SQL = """
+WITH runs AS (SELECT DISTINCT run_id FROM run_files),
+routed AS (
+  SELECT f.run_id, p.page, list_sort(list(DISTINCT f.path)) AS paths
+  FROM run_files f JOIN report_pages p ON contains(f.path, p.keyword)
+  GROUP BY f.run_id, p.page
+)
+SELECT r.run_id, p.page, p.keyword, coalesce(x.paths, []) AS paths,
+       CAST(len(coalesce(x.paths, [])) AS INTEGER) AS n_paths
+FROM runs r CROSS JOIN report_pages p LEFT JOIN routed x ON x.run_id = r.run_id AND x.page = p.page
+"""
+
+RUN_COMPLETENESS_SQL = BASE + """,
+single AS (SELECT run_id, year, base_name FROM cur WHERE year_type = 'single_year'),
+kinds AS (
+  SELECT unnest(['quantity_comparison', 'revenue_agricultural_commodity',
+                 'cost_agricultural_commodity', 'crosstab-lumap', 'crosstab-lmmap',
+                 'water_demand_vs_limit']) AS base_name
+  UNION
+  SELECT DISTINCT base_name FROM cat
+  WHERE starts_with(base_name, 'switches-amstat') OR starts_with(base_name, 'GHG_emissions_separate')
+),
+run_years AS (SELECT run_id, list_sort(list(DISTINCT year)) AS years FROM single GROUP BY run_id),
+have AS (SELECT run_id, base_name, list(DISTINCT year) AS ys FROM single GROUP BY ALL)
+SELECT r.run_id, k.base_name, CAST(len(coalesce(h.ys, [])) AS BIGINT) AS n_years,
+       list_sort(list_filter(r.years, lambda y: NOT list_contains(coalesce(h.ys, []), y)))
+         AS missing_years
+FROM run_years r CROSS JOIN kinds k LEFT JOIN have h USING (run_id, base_name)
+"""

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from landledger import config
 from landledger.plans.catalog import catalog, current_files, single_year_files, superseded
 from landledger.plans.cells import cells_of, header_at
+from landledger.plans.sql_text import BASE
 from landledger.session import job_folder
 from landledger.sources.tables import Tables
 
@@ -193,3 +194,120 @@ def unknown_labels(spark: SparkSession, source) -> DataFrame:
             .groupBy("kind", "label")
             .agg(F.count_distinct("file_id").alias("n_files"),
                  F.count_distinct("run_id").alias("n_runs")))
+
+
+# ------------------------------------------------------- reference SQL
+
+UNKNOWN_LABELS_SQL = BASE + """,
+f AS (SELECT file_id, category, base_name FROM cur WHERE year_type = 'single_year'
+      AND (category IN ('revenue', 'cost', 'GHG') OR base_name = 'crosstab-lumap')),
+body AS (SELECT m.*, f.category, f.base_name
+         FROM f JOIN matrix_cells m USING (file_id) JOIN shape s USING (file_id)
+         WHERE m.row_no < s.last_row AND m.col_no < s.last_col),
+seen AS (
+  SELECT 'land_use' AS kind, row_label AS label, file_id, run_id FROM body
+  UNION ALL
+  SELECT 'land_use', header[1], file_id, run_id FROM body WHERE base_name = 'crosstab-lumap'
+  UNION ALL
+  SELECT 'source_code', header[3], file_id, run_id FROM body WHERE category = 'GHG'
+)
+SELECT kind, label, count(DISTINCT file_id) AS n_files, count(DISTINCT run_id) AS n_runs
+FROM seen
+WHERE label IS NOT NULL
+  AND NOT (kind = 'land_use' AND label IN (SELECT land_use FROM land_uses))
+  AND NOT (kind = 'source_code' AND label IN (SELECT code FROM emission_sources))
+GROUP BY kind, label"""
+
+MARGIN_RECONCILIATION_SQL = BASE + """,
+c AS (SELECT m.*, k.base_name, s.last_row, s.last_col,
+             starts_with(k.base_name, 'switches') AS sw, coalesce(m.value, 0) AS v
+      FROM cur k JOIN matrix_cells m USING (file_id) JOIN shape s USING (file_id)),
+rows AS (
+  SELECT file_id, run_id, base_name, sw, row_no, last_row,
+         sum(CASE WHEN sw OR col_no < last_col THEN v ELSE 0 END) AS s,
+         sum(CASE WHEN NOT sw AND col_no = last_col THEN v ELSE 0 END) AS stored
+  FROM c GROUP BY ALL),
+by_rows AS (
+  SELECT file_id, run_id, base_name, sw,
+         max(abs(stored - s)) FILTER (WHERE row_no < last_row) AS row_diff_max,
+         count(*) FILTER (WHERE row_no < last_row AND NOT sw
+                          AND abs(stored - s) > 1e-9 * greatest(1.0, abs(stored))) AS rows_off,
+         sum(s) FILTER (WHERE row_no < last_row) AS body_sum,
+         sum(stored) FILTER (WHERE row_no >= last_row) AS corner
+  FROM rows GROUP BY ALL),
+cols AS (
+  SELECT file_id, max(abs(stored - s)) AS col_diff_max FROM (
+    SELECT file_id, col_no,
+           sum(CASE WHEN row_no < last_row THEN v ELSE 0 END) AS s,
+           sum(CASE WHEN row_no >= last_row THEN v ELSE 0 END) AS stored
+    FROM c WHERE sw OR col_no < last_col GROUP BY ALL)
+  GROUP BY file_id)
+SELECT file_id, run_id, base_name,
+       CASE WHEN NOT sw THEN row_diff_max END AS row_diff_max, col_diff_max,
+       CASE WHEN NOT sw THEN abs(coalesce(corner, 0) - coalesce(body_sum, 0)) END AS grand_diff,
+       rows_off
+FROM by_rows LEFT JOIN cols USING (file_id)"""
+
+MATRIX_FILE_VALIDATION_SQL = BASE + """,
+pf AS (SELECT file_id, any_value(run_id) AS run_id, count(*) AS n_cells,
+              max(row_no) + 1 AS n_rows, max(col_no) + 1 AS n_cols,
+              max(len(header)) AS header_depth, min(len(header)) AS min_depth
+       FROM matrix_cells GROUP BY file_id),
+pr AS (SELECT file_id, row_no, count(DISTINCT row_label) AS n_labels, max(row_label) AS label
+       FROM matrix_cells GROUP BY ALL),
+pc AS (SELECT file_id, col_no, count(DISTINCT header) AS n_headers, max(header) AS h
+       FROM matrix_cells GROUP BY ALL),
+r AS (SELECT pr.file_id, max(n_labels) AS max_labels,
+             max(label) FILTER (WHERE row_no = n_rows - 1) AS last_label
+      FROM pr JOIN pf USING (file_id) GROUP BY pr.file_id),
+k AS (SELECT pc.file_id, max(n_headers) AS max_headers,
+             max(h) FILTER (WHERE col_no = n_cols - 1) AS last_header
+      FROM pc JOIN pf USING (file_id) GROUP BY pc.file_id),
+v AS (
+  SELECT pf.*, r.max_labels, r.last_label, k.max_headers, k.last_header, cat.category,
+         cat.base_name,
+         CASE WHEN n_cells <> n_rows * n_cols THEN 'ragged'
+              WHEN max_labels > 1 THEN 'mixed_row_label'
+              WHEN max_headers > 1 OR min_depth <> header_depth THEN 'mixed_header'
+              WHEN (category IN ('revenue', 'cost') AND header_depth <> 2)
+                OR (category = 'GHG' AND header_depth <> 3)
+                OR (category = 'cross_table' AND header_depth <> 1) THEN 'header_depth'
+              WHEN last_label IS NULL OR last_label NOT IN ('SUM', 'Total', 'All')
+                THEN 'no_margin_row'
+              WHEN NOT coalesce(starts_with(cat.base_name, 'switches'), false)
+                AND (last_header[-1] IS NULL
+                     OR last_header[-1] NOT IN ('SUM', 'Total [km2]', 'All'))
+                THEN 'no_margin_column'
+         END AS reason
+  FROM pf JOIN r USING (file_id) JOIN k USING (file_id) LEFT JOIN cat USING (file_id))
+SELECT file_id, run_id, category, CAST(n_rows AS INTEGER) AS n_rows,
+       CAST(n_cols AS INTEGER) AS n_cols, CAST(header_depth AS INTEGER) AS header_depth,
+       CASE WHEN reason IS NULL THEN 'ok' ELSE 'quarantined' END AS status, reason
+FROM v"""
+
+RESTART_CHANGE_AUDIT_SQL = BASE + """,
+sup AS (SELECT c.file_id, k.file_id AS superseded_by, c.run_id
+        FROM cat c JOIN cur k USING (run_id, year, year_type, base_name)
+        WHERE c.year IS NOT NULL AND c.category IS NOT NULL AND c.file_id <> k.file_id),
+cells AS (SELECT file_id, row_label, header, arg_min(value, (row_no, col_no)) AS value,
+                 count(*) AS n
+          FROM matrix_cells GROUP BY ALL),
+o AS (SELECT s.file_id, s.superseded_by, s.run_id, c.row_label, c.header, c.value
+      FROM sup s JOIN cells c ON c.file_id = s.file_id),
+n AS (SELECT s.file_id, c.row_label, c.header, c.value
+      FROM sup s JOIN cells c ON c.file_id = s.superseded_by),
+j AS (SELECT coalesce(o.file_id, n.file_id) AS file_id, o.value AS ov, n.value AS nv,
+             o.row_label IS NOT NULL AS in_old, n.row_label IS NOT NULL AS in_new
+      FROM o FULL JOIN n ON o.file_id = n.file_id AND o.row_label = n.row_label
+                        AND o.header = n.header),
+agg AS (SELECT file_id,
+          count(*) FILTER (WHERE in_old AND in_new AND ov IS NOT DISTINCT FROM nv) AS n_same,
+          count(*) FILTER (WHERE in_old AND in_new AND ov IS DISTINCT FROM nv) AS n_changed,
+          count(*) FILTER (WHERE in_old AND NOT in_new) AS n_only_old,
+          count(*) FILTER (WHERE in_new AND NOT in_old) AS n_only_new,
+          max(abs(nv - ov)) FILTER (WHERE in_old AND in_new) AS max_abs_change,
+          count(*) FILTER (WHERE in_old) AS old_cells, count(*) FILTER (WHERE in_new) AS new_cells
+        FROM j GROUP BY file_id)
+SELECT s.file_id, s.superseded_by, s.run_id, n_same, n_changed, n_only_old, n_only_new,
+       max_abs_change
+FROM sup s JOIN agg USING (file_id) WHERE old_cells > 0 AND new_cells > 0"""

@@ -18,6 +18,7 @@ from landledger import config
 from landledger.functions.text import collapsed_label
 from landledger.plans.catalog import single_year_files
 from landledger.plans.cells import cells_of, header_at, is_body
+from landledger.plans.area import AREA_CTES
 from landledger.plans.sql_text import BASE
 from landledger.sources.tables import Tables
 
@@ -300,7 +301,7 @@ def gas_allocation_check(spark: SparkSession, source) -> DataFrame:
 
 # ------------------------------------------------------- reference SQL
 
-_SECTOR_FILES = BASE + """,
+EMISSION_CTES = """,
 sf AS (
   SELECT file_id, run_id, year,
     CASE base_name
@@ -337,15 +338,19 @@ alloc AS (
 ),
 net AS (
   SELECT run_id, year, coalesce(sum(mt), 0) AS net_mt FROM st GROUP BY run_id, year
+),
+net_cum AS (
+  SELECT run_id, year, net_mt,
+         sum(net_mt) OVER (PARTITION BY run_id ORDER BY year
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum_mt
+  FROM net
 )"""
 
+_SECTOR_FILES = BASE + EMISSION_CTES
+
 SECTOR_TOTALS_SQL = _SECTOR_FILES + "\nSELECT run_id, year, sector, mt FROM st"
 
-NET_EMISSIONS_SQL = _SECTOR_FILES + """
-SELECT run_id, year, net_mt,
-       sum(net_mt) OVER (PARTITION BY run_id ORDER BY year
-                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum_mt
-FROM net"""
+NET_EMISSIONS_SQL = _SECTOR_FILES + "\nSELECT * FROM net_cum"
 
 EMISSIONS_BY_SECTOR_SQL = _SECTOR_FILES + """
 SELECT run_id, year, sector, mt FROM st
@@ -388,3 +393,60 @@ SELECT run_id, year, irrigation, land_use, irrigation || ' (' || year || ')' AS
        coalesce(sum(mt), 0) AS mt
 FROM ag JOIN ends USING (run_id) WHERE year = fy OR year = ly
 GROUP BY run_id, year, irrigation, land_use"""
+
+ABATEMENT_BY_TECHNIQUE_SQL = _by_sql(AGM, "gas").replace(
+    "SELECT run_id, year, gas,", "SELECT run_id, year, gas AS technique,")
+
+
+def _label_sql(sector: str) -> str:
+    return _SECTOR_FILES + f"""
+SELECT run_id, year,
+       CASE WHEN land_use_category = land_category THEN land_use_category
+            ELSE land_use_category || ' - ' || land_category END AS category_label,
+       coalesce(sum(mt), 0) AS mt
+FROM alloc WHERE sector = '{sector}' GROUP BY ALL"""
+
+
+EMISSIONS_BY_LAND_CATEGORY_SQL = _label_sql(AGL)
+ABATEMENT_BY_LAND_CATEGORY_SQL = _label_sql(AGM)
+
+CUMULATIVE_ABATEMENT_SQL = _SECTOR_FILES + """
+SELECT run_id, technique, year, mt,
+       sum(mt) OVER (PARTITION BY run_id, technique ORDER BY year
+                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum_mt
+FROM (SELECT run_id, year, gas AS technique, coalesce(sum(mt), 0) AS mt FROM alloc
+      WHERE sector = 'Agricultural Management' GROUP BY ALL)"""
+
+TOP_EMISSION_SOURCES_SQL = _SECTOR_FILES + """,
+bs AS (SELECT run_id, year, source, coalesce(sum(mt), 0) AS mt FROM alloc
+       WHERE sector = 'Agricultural Landuse' GROUP BY ALL),
+ly AS (SELECT * FROM bs QUALIFY year = max(year) OVER (PARTITION BY run_id))
+SELECT run_id, CAST(rank AS INTEGER) AS rank, year, source, mt,
+       CASE WHEN total <> 0 THEN 100 * mt / total END AS share_pct
+FROM (SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY mt DESC, source) AS rank,
+             sum(mt) OVER (PARTITION BY run_id) AS total FROM ly)
+WHERE rank <= 5"""
+
+SECTOR_DETAIL_RECONCILIATION_SQL = _SECTOR_FILES + """
+SELECT st.run_id, st.year, st.sector, st.mt AS total_mt, coalesce(d.detail_mt, 0) AS detail_mt,
+       st.mt - coalesce(d.detail_mt, 0) AS diff_mt
+FROM st LEFT JOIN (SELECT run_id, year, sector, sum(mt) AS detail_mt FROM alloc GROUP BY ALL) d
+  USING (run_id, year, sector)"""
+
+GAS_ALLOCATION_CHECK_SQL = _SECTOR_FILES + """
+SELECT b.run_id, b.year, b.sector, b.source, b.source_mt, a.allocated_mt,
+       coalesce(g.share_sum, 1.0) AS share_sum, a.allocated_mt - b.source_mt AS diff_mt
+FROM (SELECT run_id, year, sector, source, coalesce(sum(value / 1e6), 0) AS source_mt
+      FROM kept GROUP BY ALL) b
+JOIN (SELECT run_id, year, sector, source, coalesce(sum(mt), 0) AS allocated_mt
+      FROM alloc GROUP BY ALL) a USING (run_id, year, sector, source)
+LEFT JOIN (SELECT source_name AS source, sum(share) AS share_sum
+           FROM (SELECT DISTINCT source_name, gas, share FROM gas_shares) GROUP BY ALL) g
+  USING (source)"""
+
+EMISSION_INTENSITY_SQL = BASE + EMISSION_CTES + AREA_CTES + """
+SELECT e.run_id, e.year, e.land_use, e.mt, a.area_km2,
+       CASE WHEN a.area_km2 <> 0 THEN e.mt * 1e6 / a.area_km2 END AS t_per_km2
+FROM (SELECT run_id, year, land_use, coalesce(sum(mt), 0) AS mt FROM alloc
+      WHERE sector = 'Agricultural Landuse' GROUP BY ALL) e
+JOIN area_lu a USING (run_id, year, land_use)"""

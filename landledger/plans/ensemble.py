@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landledger.plans.catalog import run_settings_parsed
-from landledger.plans.emissions import net
-from landledger.plans.money import profit
+from landledger.plans.emissions import EMISSION_CTES, net
+from landledger.plans.money import MONEY_CTES, profit
+from landledger.plans.sql_text import BASE
 from landledger.sources.tables import Tables
 
 # Reference run of the ensemble: the long run that is restarted again and again.
@@ -126,3 +127,62 @@ def baseline_difference(spark: SparkSession, source,
             .join(base_p, "year", "left")
             .select("run_id", "year", (F.col("net_mt") - F.col("base_net")).alias("net_diff_mt"),
                     (F.col("profit_billion") - F.col("base_profit")).alias("profit_diff_billion")))
+
+
+# ------------------------------------------------------- reference SQL
+
+_NET = BASE + EMISSION_CTES + """,
+nets AS (SELECT n.*, r.scenario FROM net_cum n LEFT JOIN model_runs r USING (run_id))"""
+
+_PROFIT = BASE + MONEY_CTES + """,
+profits AS (SELECT p.*, r.scenario FROM rcp p LEFT JOIN model_runs r USING (run_id))"""
+
+SCENARIO_PROFIT_SUMMARY_SQL = _PROFIT + """
+SELECT scenario, year, count(*) AS n_runs, avg(profit_billion) AS mean_profit_billion,
+       min(profit_billion) AS min_profit_billion, max(profit_billion) AS max_profit_billion,
+       arg_max(run_id, (profit_billion, -run_id)) AS best_run_id
+FROM profits GROUP BY scenario, year"""
+
+SCENARIO_EMISSION_RANKING_SQL = _NET + """
+SELECT run_id, scenario, CAST(last_year AS INTEGER) AS last_year, final_cum_mt,
+       CAST(row_number() OVER (PARTITION BY scenario ORDER BY final_cum_mt, run_id) AS INTEGER)
+         AS rank
+FROM (SELECT run_id, any_value(scenario) AS scenario, max(year) AS last_year,
+             arg_max(cum_mt, year) AS final_cum_mt FROM nets GROUP BY run_id)"""
+
+ENSEMBLE_EMISSION_BANDS_SQL = _NET + """
+SELECT scenario, year, count(*) AS n_runs, min(net_mt) AS min_mt,
+       max(net_mt) FILTER (WHERE rk = (n * 10 + 99) // 100) AS p10_mt,
+       max(net_mt) FILTER (WHERE rk = (n * 50 + 99) // 100) AS p50_mt,
+       max(net_mt) FILTER (WHERE rk = (n * 90 + 99) // 100) AS p90_mt,
+       max(net_mt) AS max_mt, avg(net_mt) AS mean_mt
+FROM (SELECT *, row_number() OVER w AS rk, count(*) OVER (PARTITION BY scenario, year) AS n
+      FROM nets WINDOW w AS (PARTITION BY scenario, year ORDER BY net_mt))
+GROUP BY scenario, year"""
+
+EMISSION_TARGET_GAP_SQL = _NET + """,
+target AS (
+  SELECT run_id, TRY_CAST(trim(v) AS DOUBLE) AS target_mt FROM (
+    SELECT run_id, list_filter(
+             list_transform(list_filter(string_split(settings, ';'), lambda x: contains(x, '=')),
+                            lambda x: {'k': trim(split_part(x, '=', 1)),
+                                  'v': x[strpos(x, '=') + 1:]}),
+             lambda e: e.k = 'ghg_target_mt')[-1].v AS v
+    FROM model_runs)
+),
+last AS (SELECT run_id, max(year) AS last_year, arg_max(net_mt, year) AS net_mt
+         FROM nets GROUP BY run_id)
+SELECT run_id, CAST(last_year AS INTEGER) AS last_year, net_mt, target_mt,
+       net_mt - target_mt AS gap_mt,
+       CASE WHEN target_mt IS NOT NULL THEN net_mt <= target_mt END AS met
+FROM last LEFT JOIN target USING (run_id)"""
+
+BASELINE_DIFFERENCE_SQL = BASE + EMISSION_CTES + MONEY_CTES + f"""
+SELECT n.run_id, n.year, n.net_mt - b.net_mt AS net_diff_mt,
+       p.profit_billion - bp.profit_billion AS profit_diff_billion
+FROM net_cum n
+JOIN (SELECT year, net_mt FROM net_cum WHERE run_id = {DEFAULT_BASELINE_RUN_ID}) b USING (year)
+LEFT JOIN rcp p ON p.run_id = n.run_id AND p.year = n.year
+LEFT JOIN (SELECT year, profit_billion FROM rcp WHERE run_id = {DEFAULT_BASELINE_RUN_ID}) bp
+  ON bp.year = n.year
+WHERE n.run_id <> {DEFAULT_BASELINE_RUN_ID}"""

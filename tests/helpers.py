@@ -69,7 +69,8 @@ def close(a, b, rel=1e-9, abs_tol=1e-9) -> bool:
     return a == b
 
 
-def assert_same_rows(got: list[tuple], want: list[tuple], key_len: int | None = None):
+def assert_same_rows(got: list[tuple], want: list[tuple], key_len: int | None = None,
+                     abs_tol: float = 1e-9):
     """Same multiset of rows, floats compared with a tolerance."""
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     k = key_len
@@ -77,4 +78,5 @@ def assert_same_rows(got: list[tuple], want: list[tuple], key_len: int | None =
     w = sorted(want, key=lambda r: _key(r[:k] if k else r))
     for a, b in zip(g, w):
         assert len(a) == len(b)
-        assert all(close(x, y) for x, y in zip(a, b)), f"row differs:\n {a}\n {b}"
+        assert all(close(x, y, abs_tol=abs_tol) for x, y in zip(a, b)), \
+            f"row differs:\n {a}\n {b}"
