@@ -187,3 +187,27 @@ def tables_from_run_tree(spark: SparkSession, root: str, lookups: str | Tables,
     for name in ("land_uses", "emission_sources", "gas_shares", "report_pages"):
         frames[name] = lk.table(name)
     return Tables(spark, None, frames)
+
+
+def page_data_blocks(spark: SparkSession, root: str, listing: DataFrame, pages: DataFrame,
+                     report_folder: str = "DATA_REPORT/data/",
+                     glob: str = "*.{csv,json}") -> DataFrame:
+    """The data block of each report page per run, from the run's report outputs.
+
+    A report output (a file under ``report_folder``, html excluded) belongs to
+    every page whose keyword occurs in its path (case-sensitive). Its text is
+    keyed by its base name up to the first dot plus '_csv'. One row per (run,
+    page) with the block as a JSON object, keys in sorted order; the block of
+    a page is bounded by the number of report files a run writes.
+    """
+    outputs = listing.filter(F.col("path").contains(report_folder)
+                             & ~F.col("path").contains("html"))
+    routed = outputs.join(F.broadcast(pages), F.col("path").contains(F.col("keyword")))
+    texts = _texts(spark, root, glob)
+    name = F.substring_index(F.substring_index("path", "/", -1), ".", 1)
+    entries = (routed.join(texts, "path")
+               .select("run_id", "page", F.concat(name, F.lit("_csv")).alias("data_id"), "text"))
+    return (entries.groupBy("run_id", "page")
+            .agg(F.to_json(F.map_from_entries(F.array_sort(
+                F.collect_list(F.struct("data_id", "text"))))).alias("data_block"),
+                 F.count(F.lit(1)).alias("n_files")))

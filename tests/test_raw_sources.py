@@ -4,6 +4,7 @@ All file contents below are made up for the test; labels come from the
 lookup tables so that roll-ups apply.
 """
 
+import json
 import os
 
 import pytest
@@ -150,3 +151,20 @@ def test_facts_from_tree(spark, tables):
     w = {r.region: (r.limit_ml, r.required_ml, r.abs_diff_ml, r.proportion_pct)
          for r in water.water_facts(spark, tables).filter(F.col("year") == 2011).collect()}
     assert w["South Coast (East)"] == (1000.0, 1200.0, -200.0, 120.0)
+
+
+def test_page_data_blocks(spark, tmp_path, sf001):
+    root = str(tmp_path / "runs")
+    _write(root, "r1/DATA_REPORT/data/GHG_1_net.csv", "year,net\n2011,1.5\n")
+    _write(root, "r1/DATA_REPORT/data/GHG_8_nested.json", "[]")
+    _write(root, "r1/DATA_REPORT/data/area_5_begin_end.html", "<table></table>")
+    _write(root, "r1/DATA_REPORT/data/water_1_pct.csv", "year,A\n2011,3\n")
+    _write(root, "r1/out_2011/water_demand_vs_limit.csv", WATER)
+    listing = raw.list_run_tree(spark, root)
+    pages = spark.read.parquet(f"{sf001}/report_pages.parquet")
+    got = {r.page: (json.loads(r.data_block), r.n_files)
+           for r in raw.page_data_blocks(spark, root, listing, pages).collect()}
+    assert got["emissions.html"] == ({"GHG_1_net_csv": "year,net\n2011,1.5\n",
+                                      "GHG_8_nested_csv": "[]"}, 2)
+    assert got["water.html"] == ({"water_1_pct_csv": "year,A\n2011,3\n"}, 1)
+    assert "area.html" not in got
