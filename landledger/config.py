@@ -85,9 +85,11 @@ SETTINGS_COLUMNS = [
     ("years", "string"),
 ]
 
-# Largest lookup that may be broadcast to every task.
-MAX_LOOKUP_ROWS = 100_000
+# Largest estimated (stored, compressed) size of a lookup that may be
+# broadcast to every task.
+MAX_LOOKUP_BYTES = 8 * 1024 * 1024
 
-# Largest number of current files whose selection may be broadcast to the
-# tasks scanning cells or lines (a few columns per file, well under 100 MB).
-MAX_BROADCAST_FILES = 1_000_000
+# Largest estimated size of the file selection broadcast to the tasks that
+# scan cells or lines: the estimate is the listing's stored size, so the
+# selection itself is far smaller, and in memory at most some 100 MB.
+MAX_BROADCAST_SELECTION_BYTES = 16 * 1024 * 1024

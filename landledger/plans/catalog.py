@@ -15,7 +15,7 @@ from landledger import config
 from landledger.functions import paths
 from landledger.session import job_folder
 from landledger.plans.sql_text import BASE
-from landledger.sources.tables import Tables
+from landledger.sources.tables import Tables, broadcast_if_small
 
 CATALOG_COLUMNS = ["file_id", "run_id", "path", "year", "year_type", "category",
                    "base_name", "base_ext", "modified_at"]
@@ -67,8 +67,7 @@ def file_selection(t: Tables, files: DataFrame) -> DataFrame:
     Selections drive the joins with the content tables (cells, lines); the
     content side is always the big one and is never broadcast.
     """
-    return t.broadcast_if(files, "current_files", lambda: current_files(t),
-                          config.MAX_BROADCAST_FILES)
+    return broadcast_if_small(files, config.MAX_BROADCAST_SELECTION_BYTES)
 
 
 def single_year_files(t: Tables) -> DataFrame:

@@ -21,6 +21,22 @@ GROWING = ("model_runs", "run_files", "matrix_cells", "quantity_rows",
 TABLES = LOOKUPS + GROWING
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of a plan, from file sizes; runs no job."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def broadcast_if_small(df: DataFrame, max_bytes: int) -> DataFrame:
+    """Mark ``df`` for broadcast when its estimated size is at most ``max_bytes``.
+
+    Estimates of filtered or aggregated plans are those of their inputs, so
+    the check errs towards not broadcasting; beyond the bound the join is
+    left to the planner (a shuffled join, or a broadcast that adaptive
+    execution picks from exact runtime sizes).
+    """
+    return F.broadcast(df) if estimated_bytes(df) <= max_bytes else df
+
+
 class Tables:
     """Input tables of one job, with memoised derived tables."""
 
@@ -30,7 +46,6 @@ class Tables:
         self.folder = folder.rstrip("/") if folder else None
         self._frames: dict[str, DataFrame] = dict(frames or {})
         self._derived: dict[str, DataFrame] = {}
-        self._flags: dict[str, bool] = {}
 
     @classmethod
     def of(cls, spark: SparkSession, source: "str | Tables") -> "Tables":
@@ -65,23 +80,9 @@ class Tables:
             if name == "gas_shares":
                 # Rows equal in (source_name, gas) are copies; keep one.
                 df = df.dropDuplicates(["source_name", "gas"])
-            n = df.limit(config.MAX_LOOKUP_ROWS + 1).count()
-            self._derived[key] = F.broadcast(df) if n <= config.MAX_LOOKUP_ROWS else df
+            self._derived[key] = broadcast_if_small(df, config.MAX_LOOKUP_BYTES)
         return self._derived[key]
 
-    def broadcast_if(self, df: DataFrame, check: str, bound_of: Callable[[], DataFrame],
-                     max_rows: int) -> DataFrame:
-        """Mark ``df`` for broadcast when ``bound_of()`` (an upper bound on its
-        rows) has at most ``max_rows`` rows; the check runs once per bundle.
-
-        Without the mark the planner judges by compressed file sizes, which
-        can make it broadcast the big side of a join instead.
-        """
-        key = f"fits:{check}"
-        if key not in self._flags:
-            self._flags[key] = bound_of().limit(max_rows + 1).count() <= max_rows
-        return F.broadcast(df) if self._flags[key] else df
-
     def memo(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Build a derived table once per bundle."""
         if name not in self._derived:
