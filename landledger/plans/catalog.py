@@ -106,8 +106,12 @@ def catalog_run_files(spark: SparkSession, source) -> DataFrame:
 
 
 def write_catalog(cat: DataFrame, out: str) -> None:
-    """Write the catalog partitioned by run; other runs' partitions survive."""
-    (cat.repartition("run_id").write.mode("overwrite")
+    """Write the catalog partitioned by run; other runs' partitions survive.
+
+    Rows are spread by run and year, so the long run that holds a large share
+    of all files is written by many tasks rather than one.
+    """
+    (cat.repartition("run_id", "year").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("run_id").parquet(out))
 

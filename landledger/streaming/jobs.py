@@ -36,7 +36,8 @@ def _sector_rows(batch: DataFrame) -> DataFrame:
 
 
 def _overwrite_runs(df: DataFrame, table: str) -> None:
-    (df.repartition("run_id").write.mode("overwrite")
+    """Replace the given runs' partitions; a run's rows are spread by year over tasks."""
+    (df.repartition("run_id", "year").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(table))
 
 
