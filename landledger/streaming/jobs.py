@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from landledger import config
 from landledger.plans import catalog, emissions
-from landledger.streaming.listing import (listed_tables, merge_new_files, run_listing_job,
-                                          table_exists)
+from landledger.streaming.listing import (folder_of, listed_tables, merge_new_files,
+                                          run_listing_job, table_exists)
 
 
-def catalog_stream_ingest(spark: SparkSession, source: str,
+def catalog_stream_ingest(spark: SparkSession, source,
                           files_per_batch: int | None = None) -> DataFrame:
     """Append catalog rows for newly listed files, surviving stops and restarts.
 
@@ -19,6 +19,7 @@ def catalog_stream_ingest(spark: SparkSession, source: str,
     appended unless its file_id is already catalogued, so the result equals
     the batch catalog however the listing is split or replayed.
     """
+    source = folder_of(source)
     def handle(batch: DataFrame, epoch: int, state: str) -> None:
         merge_new_files(catalog.catalog_frame(batch), f"{state}/catalog").unpersist()
 
@@ -41,7 +42,7 @@ def _overwrite_runs(df: DataFrame, table: str) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(table))
 
 
-def net_emissions_stream(spark: SparkSession, source: str,
+def net_emissions_stream(spark: SparkSession, source,
                          files_per_batch: int | None = None) -> DataFrame:
     """Keep each run's annual and cumulative net emissions current as files are listed.
 
@@ -50,6 +51,7 @@ def net_emissions_stream(spark: SparkSession, source: str,
     overwrites only their partitions of the output table, so a late or
     rewritten file for an earlier year also updates the later running totals.
     """
+    source = folder_of(source)
     def handle(batch: DataFrame, epoch: int, state: str) -> None:
         merge_new_files(batch, f"{state}/listed").unpersist()
         touched = _sector_rows(batch).select("run_id").distinct()
@@ -70,7 +72,7 @@ FACT_COLUMNS = ["run_id", "year", "sector", "land_use", "land_category", "land_u
                 "irrigation", "source", "gas", "mt"]
 
 
-def emission_facts_upsert(spark: SparkSession, source: str,
+def emission_facts_upsert(spark: SparkSession, source,
                           files_per_batch: int | None = None) -> DataFrame:
     """Maintain the emission fact table incrementally, replacing rewritten run-years.
 
@@ -80,6 +82,7 @@ def emission_facts_upsert(spark: SparkSession, source: str,
     rewritten through a staging copy (a run's partition is never read and
     overwritten by the same job). Replaying a batch gives the same rows.
     """
+    source = folder_of(source)
     def handle(batch: DataFrame, epoch: int, state: str) -> None:
         merge_new_files(batch, f"{state}/listed").unpersist()
         keys = _sector_rows(batch).select("run_id", "year").distinct().cache()

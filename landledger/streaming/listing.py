@@ -58,6 +58,14 @@ def merge_new_files(batch: DataFrame, table: str, key: str = "file_id") -> DataF
     return rows
 
 
+def folder_of(source) -> str:
+    """The input folder of a query source (a folder, or a bundle read from one)."""
+    folder = source.folder if isinstance(source, Tables) else source
+    if not folder:
+        raise ValueError("incremental jobs read the listing from a folder of tables")
+    return folder
+
+
 def run_listing_job(spark: SparkSession, job: str, folder: str,
                     handle: Callable[[DataFrame, int, str], None],
                     files_per_batch: int | None = None) -> str:
