@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from landledger.operators.percentiles import approx_bands, exact_bands
 from landledger.plans.catalog import run_settings_parsed
 from landledger.plans.emissions import EMISSION_CTES, net
 from landledger.plans.money import MONEY_CTES, profit
@@ -80,20 +81,10 @@ def ensemble_emission_bands(spark: SparkSession, source) -> DataFrame:
     values at or below it: the value at that rank in ascending order.
     """
     t = Tables.of(spark, source)
-    n = with_scenario(t, net(t))
-    g = Window.partitionBy("scenario", "year")
-    ranked = n.select("scenario", "year", "net_mt",
-                      F.row_number().over(g.orderBy("net_mt")).alias("rk"),
-                      F.count(F.lit(1)).over(g).alias("n"))
-    picks = []
-    for p in PERCENTILES:
-        k = F.floor((F.col("n") * p + 99) / 100)
-        picks.append(F.max(F.when(F.col("rk") == k, F.col("net_mt"))).alias(f"p{p}_mt"))
-    return (ranked.groupBy("scenario", "year")
-            .agg(F.count(F.lit(1)).alias("n_runs"), F.min("net_mt").alias("min_mt"),
-                 *picks, F.max("net_mt").alias("max_mt"), F.avg("net_mt").alias("mean_mt"))
-            .select("scenario", "year", "n_runs", "min_mt", "p10_mt", "p50_mt", "p90_mt",
-                    "max_mt", "mean_mt"))
+    b = exact_bands(with_scenario(t, net(t)), ["scenario", "year"], "net_mt", PERCENTILES)
+    return b.select("scenario", "year", F.col("n").alias("n_runs"), F.col("min").alias("min_mt"),
+                    *[F.col(f"p{p}").alias(f"p{p}_mt") for p in PERCENTILES],
+                    F.col("max").alias("max_mt"), F.col("mean").alias("mean_mt"))
 
 
 def approx_ensemble_quantiles(spark: SparkSession, source, accuracy: int = 10_000) -> DataFrame:
@@ -101,14 +92,13 @@ def approx_ensemble_quantiles(spark: SparkSession, source, accuracy: int = 10_00
 
     Uses Spark's quantile sketch, which merges partial results from every
     task, so a scenario with a large share of all runs never lands in one
-    task. The relative rank error is 1/accuracy; small groups are exact.
+    task. The rank error is at most n/accuracy; small groups are exact.
     """
     t = Tables.of(spark, source)
-    n = with_scenario(t, net(t))
-    qs = F.percentile_approx("net_mt", [p / 100 for p in PERCENTILES], accuracy)
-    g = n.groupBy("scenario", "year").agg(F.count(F.lit(1)).alias("n_runs"), qs.alias("q"))
-    return g.select("scenario", "year", "n_runs",
-                    *[F.col("q")[i].alias(f"p{p}_mt") for i, p in enumerate(PERCENTILES)])
+    b = approx_bands(with_scenario(t, net(t)), ["scenario", "year"], "net_mt", PERCENTILES,
+                     accuracy)
+    return b.select("scenario", "year", F.col("n").alias("n_runs"),
+                    *[F.col(f"p{p}").alias(f"p{p}_mt") for p in PERCENTILES])
 
 
 def baseline_difference(spark: SparkSession, source,
