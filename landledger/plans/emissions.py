@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from landledger import config
 from landledger.functions.text import collapsed_label
+from landledger.operators.series import last_rows, running_total, top_k
 from landledger.plans.catalog import single_year_files
 from landledger.plans.cells import cells_of, header_at, is_body
 from landledger.plans.area import AREA_CTES
@@ -120,16 +121,13 @@ def categories(t: Tables) -> DataFrame:
 def net(t: Tables) -> DataFrame:
     def build():
         y = totals(t).groupBy("run_id", "year").agg(_sum0().alias("net_mt"))
-        w = Window.partitionBy("run_id").orderBy("year") \
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return y.select("run_id", "year", "net_mt", F.sum("net_mt").over(w).alias("cum_mt"))
+        return running_total(y, ["run_id"], "year", "net_mt", "cum_mt")
     return t.memo("net_emissions", build)
 
 
 def last_year_rows(df: DataFrame) -> DataFrame:
     """Rows of each run's largest year in ``df``."""
-    last = df.groupBy("run_id").agg(F.max("year").alias("last"))
-    return df.join(last, "run_id").filter(F.col("year") == F.col("last")).drop("last")
+    return last_rows(df, ["run_id"], "year")
 
 
 # ---------------------------------------------------------------- queries
@@ -244,21 +242,16 @@ def transition_penalty_emissions(spark: SparkSession, source) -> DataFrame:
 def cumulative_abatement(spark: SparkSession, source) -> DataFrame:
     """Running total of each technique's emission change over the run's years."""
     a = abatement_by_technique(spark, source)
-    w = Window.partitionBy("run_id", "technique").orderBy("year") \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return a.select("run_id", "technique", "year", "mt", F.sum("mt").over(w).alias("cum_mt"))
+    return running_total(a, ["run_id", "technique"], "year", "mt", "cum_mt") \
+        .select("run_id", "technique", "year", "mt", "cum_mt")
 
 
 def top_emission_sources(spark: SparkSession, source, k: int = 5) -> DataFrame:
     """The k largest agricultural emission sources of each run in its last year."""
     s = last_year_rows(emissions_by_source(spark, source))
-    rank_w = Window.partitionBy("run_id").orderBy(F.desc("mt"), "source")
-    total_w = Window.partitionBy("run_id")
-    tot = F.sum("mt").over(total_w)
-    return (s.select("run_id", "year", "source", "mt",
-                     F.row_number().over(rank_w).alias("rank"),
-                     F.when(tot != 0, 100 * F.col("mt") / tot).alias("share_pct"))
-            .filter(F.col("rank") <= k)
+    tot = F.sum("mt").over(Window.partitionBy("run_id"))
+    shared = s.withColumn("share_pct", F.when(tot != 0, 100 * F.col("mt") / tot))
+    return (top_k(shared, ["run_id"], [F.desc("mt"), F.col("source")], k)
             .select("run_id", F.col("rank").cast("int"), "year", "source", "mt", "share_pct"))
 
 
