@@ -35,8 +35,13 @@ def wide_lines(df: DataFrame, index: Sequence[str], pivot: str, value: str,
     order = F.concat(F.array_sort(F.array_except("m", tail)),
                      F.filter(tail, lambda x: F.array_contains(F.col("m"), x)))
     members = members.select("run_id", order.alias("m"))
-    rows = (df.groupBy("run_id", *index)
-            .agg(F.map_from_entries(F.collect_list(F.struct(pivot, value))).alias("cells"))
+    entries = F.collect_list(F.struct(pivot, value))
+    keys = F.collect_list(pivot)
+    # A wide table has one cell per (row, column): a repeated key is an error,
+    # never silently merged.
+    cells = F.when(F.size(F.array_distinct(keys)) == F.size(keys), F.map_from_entries(entries)) \
+        .otherwise(F.raise_error(F.lit(f"repeated {pivot} in a row of a wide report")))
+    rows = (df.groupBy("run_id", *index).agg(cells.alias("cells"))
             .join(members, "run_id"))
     body = F.concat_ws(",", *[csv_field(F.col(c)) for c in index],
                        F.transform("m", lambda m: csv_field(F.element_at("cells", m))))

@@ -67,3 +67,11 @@ def test_rewriting_one_run_keeps_others(spark, tmp_path):
                         ["year"], "k", "v")
     assert _read_run(out, 1).splitlines() == ["year,a,b", "2011,10.0,20.0"]
     assert _read_run(out, 2).splitlines() == ["year,a,\"c,d\"", "2011,3.0,", "2012,,"]
+
+
+def test_wide_report_refuses_repeated_keys(spark, tmp_path):
+    import pytest
+    df = spark.createDataFrame([(1, 2011, "a", 1.0), (1, 2011, "a", 2.0)],
+                               "run_id long, year int, k string, v double")
+    with pytest.raises(Exception, match="repeated k"):
+        sink.write_wide_csv(df, str(tmp_path / "dup"), ["year"], "k", "v")
