@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landledger import config
-from landledger.plans.catalog import catalog, current_files, single_year_files, superseded
+from landledger.plans.catalog import (catalog, current_files, file_selection, single_year_files,
+                                     superseded)
 from landledger.plans.cells import cells_of, header_at
 from landledger.plans.sql_text import BASE
 from landledger.session import job_folder
@@ -139,7 +140,7 @@ def restart_change_audit(spark: SparkSession, source) -> DataFrame:
     involved = (pairs.select("file_id")
                 .unionByName(pairs.select(F.col("superseded_by").alias("file_id")))
                 .distinct())
-    cells = (t.matrix_cells.join(involved, "file_id", "left_semi")
+    cells = (t.matrix_cells.join(file_selection(t, involved), "file_id", "left_semi")
              .groupBy("file_id", "row_label", "header")
              .agg(first.alias("w"))
              .select("file_id", "row_label", "header", F.col("w.value").alias("value")))
