@@ -165,7 +165,7 @@ def run_summary(spark: SparkSession, source) -> DataFrame:
     return (runs.join(files, "run_id", "left").join(years, "run_id", "left")
             .join(sup, "run_id", "left")
             .select("run_id", "run_name", "scenario",
-                    F.lower(F.trim("status")).alias("status"),
+                    F.lower(F.regexp_replace("status", r"^\s+|\s+$", "")).alias("status"),
                     F.coalesce("n_files", F.lit(0)).cast("bigint").alias("n_files"),
                     F.coalesce("total_bytes", F.lit(0)).cast("bigint").alias("total_bytes"),
                     F.coalesce("n_unknown_size", F.lit(0)).cast("bigint").alias("n_unknown_size"),
@@ -270,7 +270,8 @@ s AS (SELECT c.run_id, count(*) AS n_superseded
       FROM cat c JOIN cur k USING (run_id, year, year_type, base_name)
       WHERE c.year IS NOT NULL AND c.category IS NOT NULL AND c.file_id <> k.file_id
       GROUP BY c.run_id)
-SELECT r.run_id, r.run_name, r.scenario, lower(trim(r.status)) AS status,
+SELECT r.run_id, r.run_name, r.scenario,
+       lower(regexp_replace(r.status, '^\\s+|\\s+$', '', 'g')) AS status,
        coalesce(f.n_files, 0) AS n_files, coalesce(f.total_bytes, 0) AS total_bytes,
        coalesce(f.n_unknown_size, 0) AS n_unknown_size, y.first_year, y.last_year,
        coalesce(y.n_years, 0) AS n_years, coalesce(s.n_superseded, 0) AS n_superseded
