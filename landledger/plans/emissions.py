@@ -193,22 +193,20 @@ def emissions_by_land_use(spark: SparkSession, source) -> DataFrame:
 def emissions_start_end(spark: SparkSession, source) -> DataFrame:
     """Emissions per land use and irrigation in each run's first and last year."""
     t = Tables.of(spark, source)
-    ag = allocated(t).filter(F.col("sector") == AGL)
-    ends = ag.groupBy("run_id").agg(F.min("year").alias("first_year"),
-                                    F.max("year").alias("last_year"))
+    g = by(t, AGL, "irrigation", "land_use")
+    # First and last year come from the aggregate, which the rows also read.
+    ends = g.groupBy("run_id").agg(F.min("year").alias("first_year"),
+                                   F.max("year").alias("last_year"))
     y = F.col("year")
-    g = (ag.join(ends, "run_id")
-         .filter((y == F.col("first_year")) | (y == F.col("last_year")))
-         .groupBy("run_id", "year", "irrigation", "land_use").agg(_sum0()))
+    kept = g.join(ends, "run_id").filter((y == F.col("first_year")) | (y == F.col("last_year")))
     label = F.format_string("%s (%d)", F.col("irrigation"), F.col("year"))
-    return g.select("run_id", "year", "irrigation", "land_use", label.alias("label"), "mt")
+    return kept.select("run_id", "year", "irrigation", "land_use", label.alias("label"), "mt")
 
 
 def emissions_nested(spark: SparkSession, source) -> DataFrame:
     """Last-year emissions nested as source -> land uses, for a drill-down chart."""
     t = Tables.of(spark, source)
-    ag = last_year_rows(allocated(t).filter(F.col("sector") == AGL))
-    pairs = ag.groupBy("run_id", "source", "year", "land_use").agg(_sum0())
+    pairs = last_year_rows(by(t, AGL, "source", "land_use"))
     item = F.struct(F.col("land_use").alias("name"), F.col("mt").alias("value"))
     return (pairs.groupBy("run_id", "source", "year")
             .agg(F.array_sort(F.collect_list(item)).alias("data")))
