@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from landledger.session import job_folder
 from landledger.sources.tables import Tables
@@ -15,14 +13,21 @@ LISTING_SCHEMA = ("file_id bigint, run_id bigint, path string, size_bytes bigint
                   "modified_at timestamp_ntz, listed_at timestamp_ntz")
 
 
-def listing_location(folder: str) -> str:
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def listing_location(spark: SparkSession, folder: str) -> str:
     """Where the listing lives: a folder of listing snapshots, or one parquet file.
 
     The streaming file source needs a folder or a glob, so a single file is
     addressed by a glob that matches only itself.
     """
     path = f"{folder.rstrip('/')}/run_files.parquet"
-    if os.path.isdir(path):
+    fs, hpath = _fs_path(spark, path)
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory():
         return path
     return f"{folder.rstrip('/')}/run_files[.]parquet"
 
@@ -31,14 +36,12 @@ def listing_stream(spark: SparkSession, folder: str, files_per_batch: int | None
     reader = spark.readStream.schema(LISTING_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(listing_location(folder))
+    return reader.parquet(listing_location(spark, folder))
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath.suffix("/_SUCCESS")) or fs.exists(hpath)
+    fs, hpath = _fs_path(spark, path)
+    return fs.exists(hpath)
 
 
 def merge_new_files(batch: DataFrame, table: str, key: str = "file_id") -> DataFrame:
