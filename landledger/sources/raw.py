@@ -108,7 +108,19 @@ def read_crosstab_cells(spark: SparkSession, root: str, listing: DataFrame) -> D
                            depth_of[P.category_of(F.col("path"))].alias("depth")) \
         .filter(F.col("depth").isNotNull())
     lines = _lines(_texts(spark, root, CROSSTAB_GLOB)).join(files, "path")
-    numbered = lines.select("file_id", "run_id", "line_no", "depth", "fields")
+    # A line right after the header lines with a label and no values names
+    # the index (as pandas writes it); it is not a body row.
+    name_line = ((F.col("line_no") == F.col("depth"))
+                 & (F.size("fields") > 1)
+                 & F.forall(F.slice("fields", 2, 1 << 20), lambda x: F.trim(x) == ""))
+    flagged = lines.withColumn("_name_line", name_line)
+    skip = (flagged.groupBy("file_id").agg(F.max(F.col("_name_line").cast("int")).alias("_skip")))
+    numbered = (flagged.filter(~F.col("_name_line")).join(skip, "file_id")
+                .select("file_id", "run_id", "line_no",
+                        F.when(F.col("line_no") < F.col("depth"), F.col("line_no"))
+                        .otherwise(F.col("line_no") - F.col("_skip")).alias("pos"),
+                        "depth", "fields")
+                .drop("line_no").withColumnRenamed("pos", "line_no"))
     heads = (numbered.filter(F.col("line_no") < F.col("depth"))
              .select("file_id", "line_no", F.posexplode("fields").alias("j", "text"))
              .filter(F.col("j") >= 1)

@@ -37,6 +37,15 @@ Oats,0,0,0,0
 Total,9,11,0,20
 """
 
+# As pandas writes a named index: a name line with no values after the header.
+LUMAP_NAMED = """,Barley,Cattle - modified land,Oats,Total [km2]
+From land use,,,,
+Barley,6,2,0,8
+Cattle - modified land,3,9,0,12
+Oats,0,0,0,0
+Total,9,11,0,20
+"""
+
 LMMAP = """,0,1,All\r
 0,10,2,12\r
 1,1,7,8\r
@@ -83,7 +92,7 @@ def tree(tmp_path_factory, sf001):
         d = f"run a/out_{year}"
         _write(root, f"{d}/revenue_agricultural_commodity{TS}.csv", REVENUE)
         _write(root, f"{d}/cost_agricultural_commodity{TS}.csv", COST)
-        _write(root, f"{d}/crosstab-lumap{TS}.csv", LUMAP)
+        _write(root, f"{d}/crosstab-lumap{TS}.csv", LUMAP if year == 2011 else LUMAP_NAMED)
         _write(root, f"{d}/crosstab-lmmap{TS}.csv", LMMAP)
         _write(root, f"{d}/switches-amstat-Feed Additive{TS}.csv", SWITCHES)
         _write(root, f"{d}/GHG_emissions_separate_agricultural_landuse{TS}.csv", GHG_AG)
@@ -120,6 +129,9 @@ def test_cells_of_crosstabs(spark, tables):
     assert ghg.count() == 16
     corner = ghg.filter((F.col("row_no") == 3) & (F.col("col_no") == 3)).first()
     assert corner.value == 7.5e6 and corner.header == ["SUM", "SUM", "SUM"]
+    named = cells.filter(F.col("file_id") == files[f"run a/out_2012/crosstab-lumap{TS}.csv"])
+    assert named.count() == 16
+    assert {r.row_label for r in named.filter(F.col("row_no") == 0).collect()} == {"Barley"}
     lm = cells.filter(F.col("file_id") == files[f"run a/out_2011/crosstab-lmmap{TS}.csv"])
     assert sorted(r.value for r in lm.collect()) == sorted([10, 2, 12, 1, 7, 8, 11, 9, 20])
     sw = cells.filter(F.col("file_id") == files[
@@ -141,6 +153,7 @@ def test_facts_from_tree(spark, tables):
     assert gas[(2011, "N2O")] == pytest.approx(2.0)
     a = {(r.year, r.land_use): r.area_km2 for r in area.area_by_land_use(spark, tables).collect()}
     assert a[(2010, "Barley")] == 8 and a[(2010, "Cattle")] == 12 and a[(2011, "Barley")] == 9
+    assert a[(2012, "Barley")] == 9 and a[(2012, "Cattle")] == 11
     irr = {(r.year, r.irrigation): r.area_km2
            for r in area.area_by_irrigation(spark, tables).collect()}
     assert irr == {(2010, "Dry"): 12, (2010, "Irrigated"): 8, (2011, "Dry"): 11,
