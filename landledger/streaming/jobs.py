@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from landledger import config
 from landledger.plans import catalog, emissions
 from landledger.streaming.listing import (folder_of, listed_tables, merge_new_files,
-                                          run_listing_job, table_exists)
+                                          remove_own_folder, run_listing_job, table_exists)
 
 
 def catalog_stream_ingest(spark: SparkSession, source,
@@ -80,7 +80,8 @@ def emission_facts_upsert(spark: SparkSession, source,
     those keys are recomputed from the current files among everything listed
     so far; the run's other rows are carried over, and the runs touched are
     rewritten through a staging copy (a run's partition is never read and
-    overwritten by the same job). Replaying a batch gives the same rows.
+    overwritten by the same job), which is removed once swapped in. Replaying
+    a batch gives the same rows.
     """
     source = folder_of(source)
     def handle(batch: DataFrame, epoch: int, state: str) -> None:
@@ -102,6 +103,8 @@ def emission_facts_upsert(spark: SparkSession, source,
         stage = f"{state}/staging/epoch={epoch}"
         merged.write.mode("overwrite").parquet(stage)
         _overwrite_runs(spark.read.parquet(stage), table)
+        # The staging copy was written by this batch; once swapped in it goes.
+        remove_own_folder(spark, stage)
         keys.unpersist()
 
     state = run_listing_job(spark, "emission_facts_upsert", source, handle, files_per_batch)

@@ -39,6 +39,13 @@ def listing_stream(spark: SparkSession, folder: str, files_per_batch: int | None
     return reader.parquet(listing_location(spark, folder))
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this job wrote in the same batch (never an input)."""
+    fs, hpath = _fs_path(spark, path)
+    if fs.exists(hpath):
+        fs.delete(hpath, True)
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs_path(spark, path)
     return fs.exists(hpath)
