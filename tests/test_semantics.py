@@ -174,3 +174,9 @@ def test_water_parsing_and_quarantine(spark, tables):
     d = rows(water.water_duplicate_regions(spark, tables), "region", "n_rows",
              "n_distinct_required", "same_values")
     assert d == [("South", 2, 1, False)]
+
+
+def test_water_totals_leave_out_repeated_regions(spark, tables):
+    got = rows(water.water_totals(spark, tables), "year", "n_regions", "required_ml",
+               "limit_ml", "pct_of_limit", "regions_over_limit")
+    assert got == [(2011, 1, 1500.0, 2000.0, 75.0, 0)]
