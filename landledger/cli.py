@@ -42,7 +42,8 @@ def _session() -> SparkSession:
     active = SparkSession.getActiveSession()
     if active is not None:
         return active
-    builder = SparkSession.builder.appName("landledger")
+    builder = (SparkSession.builder.appName("landledger")
+               .config("spark.ui.showConsoleProgress", "false"))
     spark = builder.getOrCreate()
     if spark.sparkContext.master.startswith("local"):
         spark.conf.set("spark.sql.shuffle.partitions", str(spark.sparkContext.defaultParallelism))
