@@ -19,7 +19,7 @@ from landledger.functions.text import collapsed_label
 from landledger.operators.series import last_rows, running_total, top_k
 from landledger.plans.catalog import single_year_files
 from landledger.plans.cells import cells_of, header_at, is_body
-from landledger.plans.area import AREA_CTES
+from landledger.plans.area import AREA_CTES, land_use_area
 from landledger.plans.sql_text import BASE
 from landledger.sources.tables import Tables
 
@@ -255,7 +255,6 @@ def top_emission_sources(spark: SparkSession, source, k: int = 5) -> DataFrame:
 
 def emission_intensity(spark: SparkSession, source) -> DataFrame:
     """Agricultural emissions per km2 of each land use."""
-    from landledger.plans.area import land_use_area
     t = Tables.of(spark, source)
     e = by(t, AGL, "land_use")
     a = land_use_area(t)
