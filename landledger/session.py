@@ -45,9 +45,9 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints, state and written tables.
 
     Uses ``spark.checkpoint.dir`` when the session names one. A local session
-    without it gets a fresh private folder, which is then set as the session's
-    checkpoint folder; a cluster session without it is an error, since a
-    machine-local folder would not survive the loss of an executor.
+    without it gets a fresh private folder, which becomes the context's checkpoint
+    folder; a cluster session without it is an error, since a machine-local
+    folder would not survive the loss of an executor.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -59,7 +59,6 @@ def work_root(spark: SparkSession) -> str:
         raise RuntimeError(
             "spark.checkpoint.dir must name a shared folder on a cluster")
     root = tempfile.mkdtemp(prefix="landledger-")
-    spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
     return root
 
