@@ -71,6 +71,16 @@ def _packed(keys: list[pa.Array], ids: list[np.ndarray], counts: list[np.ndarray
          tokens.cast(pa.binary())], ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"])
 
 
+def ended(ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Adds END_ID to the ids of each text; also gives the new counts."""
+    counts = np.diff(offsets) + 1
+    inner = np.ones(len(ids) + len(counts), bool)
+    inner[np.cumsum(counts) - 1] = False
+    result = np.full(len(inner), END_ID, np.uint32)
+    result[inner] = ids
+    return result, counts
+
+
 def pack(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS, shard_tokens: int = SHARD_TOKENS) -> DataFrame:
     """Packs ``docs`` (doc_id, text): a row for each piece of a document in a sequence.
 
@@ -89,16 +99,10 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS, shard
             return _packed(*held, capacity, sequence)
 
         for batch in batches:
-            ids, offsets = encode(batch.column(1))
-            counts = np.diff(offsets) + 1
-            ends = np.cumsum(counts)
-            with_ends = np.full(len(ids) + len(counts), END_ID, np.uint32)
-            inner = np.ones(len(with_ends), bool)
-            inner[ends - 1] = False
-            with_ends[inner] = ids
-            for values, value in zip(held, (batch.column(0), with_ends, counts)):
+            ids, counts = ended(*encode(batch.column(1)))
+            for values, value in zip(held, (batch.column(0), ids, counts)):
                 values.append(value)
-            size += len(with_ends)
+            size += len(ids)
             if size >= shard_tokens:
                 yield flush()
                 sequence += -(-size // capacity)
@@ -116,7 +120,12 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def pack_with_checksums(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """The pieces of ``pack`` with the CRC-32 of their ids beside the ids."""
+    return pack(docs, tokenizer).withColumn("ids_crc32", F.crc32("ids"))
+
+
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents packed into sequences of 2048 tokens, with a checksum of each piece."""
-    pieces = pack(spark.read.parquet(f"{sf_dir}/documents.parquet"), tokenizer_file("byte_bpe_50k.json"))
-    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+    pieces = pack_with_checksums(spark.read.parquet(f"{sf_dir}/documents.parquet"), tokenizer_file("byte_bpe_50k.json"))
+    return pieces.drop("ids")
