@@ -34,7 +34,10 @@ PERCENT = 80
 TILE_SHINGLES = 2_000_000
 #: Bits of the table of documents that may link; a false alarm only costs time.
 TABLE_BITS = 1 << 26
+#: Step 2 looks at so many percent more of a set's shingles than a linked set can lack.
+MORE_PERCENT = 10
 _HISTOGRAM = 16
+_OPEN, _SHARED = -1, -2
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -63,42 +66,99 @@ def _sets(docs: DataFrame, size: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, n long, node long")
 
 
-def _grams(texts: DataFrame, size: int, kept, places: np.ndarray | None = None) -> DataFrame:
-    """A row (gram, node, n) for the first ``kept(n)`` shingles of each text in hash order.
-
-    With ``places``, only for texts whose ``place`` is set in that table of bits.
-    """
+def _grams(texts: DataFrame, size: int, places) -> DataFrame:
+    """A row (gram, node, n) for each shingle of the texts whose ``place`` is set in the table ``places``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            text = batch.column(0)
-            if places is not None:
-                place = batch.column(1).to_numpy()
-                text = text.filter(pa.array((places.value[place >> 3] >> (place & 7)) & 1 == 1))
+            place = batch.column(1).to_numpy()
+            text = batch.column(0).filter(pa.array((places.value[place >> 3] >> (place & 7)) & 1 == 1))
             for at in range(0, len(text), 1000):
                 sets = [g for g in shingle_sets(text.slice(at, 1000), size) if len(g)]
                 if sets:
                     sizes = np.array([len(g) for g in sets])
-                    parts = [g[:kept(len(g))] for g in sets]
-                    times = [len(g) for g in parts]
                     yield pa.RecordBatch.from_arrays([pa.array(x) for x in (
-                        np.concatenate(parts), np.repeat([_node(g) for g in sets], times), np.repeat(sizes, times))], ["gram", "node", "n"])
+                        np.concatenate(sets), np.repeat([_node(g) for g in sets], sizes), np.repeat(sizes, sizes))], ["gram", "node", "n"])
 
     return texts.mapInArrow(run, "gram long, node long, n long")
 
 
-def _shared(grams: DataFrame) -> DataFrame:
-    """The shingles that occur in two different sets at least, with their number of rows."""
-    seen = grams.groupBy("gram").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("f"))
-    return seen.where("low < high").select("gram", "f")
+def _rows(key: np.ndarray, node: np.ndarray, kind: int | np.ndarray) -> pa.RecordBatch:
+    kind = np.broadcast_to(np.asarray(kind, np.int32), key.shape)
+    return pa.RecordBatch.from_arrays([pa.array(key), pa.array(node), pa.array(kind)], ["key", "node", "kind"])
+
+
+def _first_grams(docs: DataFrame, size: int, part: int) -> DataFrame:
+    """The first ``part`` percent of each set's shingles, in hash order, summed up by batch.
+
+    A shingle of several sets in a batch is known to be shared: those sets count it
+    at once, and one row (key = shingle, kind = SHARED) tells the other batches. A
+    shingle of one set gives a row of kind OPEN. Each set of a batch gives a row
+    with key = node and kind = its shingles that are known to be shared.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = {_node(g): g[:len(g) * part // 100 + 1] for g in shingle_sets(batch.column(0), size) if len(g)}
+            if not sets:
+                continue
+            nodes = np.array(list(sets))
+            grams = np.concatenate(list(sets.values()))
+            owner = np.repeat(np.arange(len(nodes)), [len(g) for g in sets.values()])
+            order = np.argsort(grams, kind="stable")
+            grams, owner = grams[order], owner[order]
+            first = np.append(True, grams[1:] != grams[:-1])
+            shared = ~first
+            shared[:-1] |= ~first[1:]
+            yield _rows(nodes, nodes, np.bincount(owner[shared], minlength=len(nodes)))
+            yield _rows(grams[~shared], nodes[owner[~shared]], _OPEN)
+            yield _rows(grams[shared & first], np.zeros((shared & first).sum(), np.int64), _SHARED)
+
+    return docs.select("text").mapInArrow(run, "key long, node long, kind int")
+
+
+def _shared_counts(rows: DataFrame) -> DataFrame:
+    """Settles the OPEN rows of ``_first_grams``: node, shared, batches (in which the set occurs).
+
+    Reads the rows of a partition in the order of their keys. No more than one key
+    is held back, and a key has a row per batch of documents at most.
+    """
+    def settle(key: np.ndarray, node: np.ndarray, kind: np.ndarray) -> pa.RecordBatch:
+        known = kind >= 0
+        total = [node[known]], [kind[known]], [np.ones(known.sum(), np.int64)]
+        key, node, kind = key[~known], node[~known], kind[~known]
+        if len(key):
+            begins = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+            times = np.diff(np.append(begins, len(key)))
+            shared = np.minimum.reduceat(kind, begins) == _SHARED
+            shared |= np.minimum.reduceat(node, begins) != np.maximum.reduceat(node, begins)
+            found, count = np.unique(node[np.repeat(shared, times) & (kind == _OPEN)], return_counts=True)
+            for values, value in zip(total, (found, count, np.zeros(len(found), np.int64))):
+                values.append(value)
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x).astype(np.int64)) for x in total], ["node", "shared", "batches"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32)]
+        for batch in batches:
+            rows = [np.concatenate([a, b.to_numpy()]) for a, b in zip(held, batch.columns)]
+            last = int(np.searchsorted(rows[0], rows[0][-1])) if len(rows[0]) else 0
+            if last:
+                yield settle(*(x[:last] for x in rows))
+            held = [x[last:] for x in rows]
+        if len(held[0]):
+            yield settle(*held)
+
+    return rows.mapInArrow(run, "node long, shared long, batches long")
 
 
 def _may_link(docs: DataFrame, sets: DataFrame, size: int, spared: int) -> DataFrame:
     """One document of each node that step 2 can't rule out: doc_id. ``spared``: 100 less the percentage."""
-    first = _grams(docs.select("text"), size, lambda n: n * (spared + 10) // 100 + 1)
-    counts = first.join(_shared(first).select("gram"), "gram").groupBy("node").agg(F.count("*").alias("shared"))
-    nodes = sets.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("n").alias("n"))
-    needed = F.floor(F.col("n") * (spared + 10) / 100) + 1 - F.floor(F.col("n") * spared / 100)
-    return nodes.join(counts, "node").where(F.col("shared") >= F.col("copies") * needed).select("doc_id")
+    part = spared + MORE_PERCENT
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = _first_grams(docs, size, part).repartition(parts, "key").sortWithinPartitions("key")
+    counts = _shared_counts(rows).groupBy("node").agg(F.sum("shared").alias("shared"), F.sum("batches").alias("batches"))
+    nodes = sets.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"))
+    # Of so many shingles a linked set can lack no more than ``spared`` percent of all.
+    needed = F.floor(F.col("n") * part / 100) + 1 - F.floor(F.col("n") * spared / 100)
+    return nodes.join(counts, "node").where(F.col("shared") >= F.col("batches") * F.least("n", needed)).select("doc_id")
 
 
 def _place(doc_id: Column) -> Column:
@@ -238,9 +298,11 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT, size: int = SHINGLE_
     spared = 100 - percent
     sets = _sets(docs, size).checkpoint()
     places = spark.sparkContext.broadcast(_table_of(_may_link(docs, sets, size, spared)))
-    grams = _grams(docs.select("text", _place(F.col("doc_id")).alias("place")), size, lambda n: n, places)
+    grams = _grams(docs.select("text", _place(F.col("doc_id")).alias("place")), size, places)
+    # Copies of a set that slip through count double here, which only changes the order.
+    frequency = grams.groupBy("gram").agg(F.count("*").alias("f")).where("f > 1")
     prefix = F.floor(F.col("n") * spared / 100) + 1 - F.col("n") + F.size("grams")
-    ordered = grams.join(_shared(grams), "gram").groupBy("node", "n").agg(F.sort_array(F.collect_set(F.struct("f", "gram"))).alias("grams"))
+    ordered = grams.join(frequency, "gram").groupBy("node", "n").agg(F.sort_array(F.collect_set(F.struct("f", "gram"))).alias("grams"))
     ordered = ordered.select("node", "n", F.col("grams.gram").alias("grams")).withColumn("prefix", prefix.cast("long")).where("prefix > 0").checkpoint()
 
     firsts = ordered.select("node", F.explode(F.slice("grams", F.lit(1), F.col("prefix").cast("int"))).alias("gram"))
