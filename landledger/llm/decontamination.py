@@ -110,6 +110,7 @@ def find_windows(found: np.ndarray, first: np.ndarray, block: ItemBlock) -> tupl
     text[offsets + sizes - 1] = 0
     text = np.append(text, np.zeros(depth, text.dtype))
     order = _suffix_array(text, depth)
+    order = order[order < len(place)]
     low = _bound(text, order, block.queries, block.width, after=False)
     count = _bound(text, order, block.queries, block.width, after=True) - low
     query = np.repeat(np.arange(len(count)), count)

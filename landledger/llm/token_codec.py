@@ -20,7 +20,7 @@ from landledger.llm.packing import ended, tokenizer_file
 from landledger.llm.token_ids import encoder
 from landledger.session import work_root
 
-SEGMENT_TOKENS = 8_000_000
+SEGMENT_TOKENS = 4_000_000
 
 
 def write_token_files(docs: DataFrame, tokenizer: str, folder: str, segment_tokens: int = SEGMENT_TOKENS) -> None:
