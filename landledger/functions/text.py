@@ -11,9 +11,14 @@ def capitalize_first(s: Column) -> Column:
     return F.concat(F.upper(F.substring(s, 1, 1)), F.lower(F.substring(s, 2, 1 << 30)))
 
 
+def parse_number(s: Column) -> Column:
+    """The value of a decimal number; null for any other text, such as 'NaN', 'Infinity' or '12d'."""
+    return F.when(s.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"), s.try_cast("double"))
+
+
 def parse_grouped_number(s: Column) -> Column:
     """'1,234.50' -> 1234.5; text that is still not a number gives null."""
-    return F.replace(s, F.lit(","), F.lit("")).try_cast("double")
+    return parse_number(F.replace(s, F.lit(","), F.lit("")))
 
 
 def whole_number_label(v: Column, suffix: str = "") -> Column:

@@ -1,7 +1,7 @@
 """The whole reporting job: catalog, facts once, every report of every run.
 
 Fact tables are built once, written as parquet under the job's folder
-(partitioned by run) and read back, which cuts their lineage: each report
+and read back, which cuts their lineage: each report
 then reads the written facts instead of recomputing them from the cells,
 and a lost executor only costs the tasks of the step it was running. Each
 report is written per run (wide CSV, JSON or HTML) and counted per run for
@@ -10,6 +10,7 @@ the returned manifest.
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
@@ -101,9 +102,9 @@ def materialise_facts(t: Tables, folder: str) -> None:
     are partitioned, without a shuffle, and read back so that every report
     starts from the written copy instead of the cells.
     """
+    folder = f"{folder}/{uuid.uuid4().hex}"  # the bundle may still read an earlier copy
     catalog.write_catalog(catalog.catalog(t), f"{folder}/catalog")
-    t.replace("catalog", t.spark.read.parquet(f"{folder}/catalog")
-              .select(*catalog.CATALOG_COLUMNS))
+    t.replace("catalog", catalog.read_catalog(t.spark, f"{folder}/catalog"))
 
     def write(name, build):
         path = f"{folder}/{name}"

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from landledger import config
 from landledger.functions import paths
-from landledger.session import job_folder
+from landledger.functions.text import parse_number
+from landledger.session import fresh_folder
 from landledger.plans.sql_text import BASE
 from landledger.sources.tables import Tables, broadcast_if_small
 
@@ -97,12 +98,18 @@ def catalog_run_files(spark: SparkSession, source) -> DataFrame:
 
     Paths that cannot be parsed keep a null year or category. The written
     table is returned, so later steps read it instead of re-parsing the
-    listing.
+    listing. Each call writes a folder of its own, which holds the runs that
+    are listed now.
     """
     t = Tables.of(spark, source)
-    out = job_folder(spark, "catalog", t.folder or "frames")
+    out = fresh_folder(spark, "catalog", t.folder or "frames")
     write_catalog(catalog(t), out)
-    return spark.read.parquet(out).select(*CATALOG_COLUMNS)
+    return read_catalog(spark, out)
+
+
+def read_catalog(spark: SparkSession, out: str) -> DataFrame:
+    """A written catalog; partition folders alone would give small run ids as int."""
+    return spark.read.parquet(out).withColumn("run_id", F.col("run_id").cast("bigint")).select(*CATALOG_COLUMNS)
 
 
 def write_catalog(cat: DataFrame, out: str) -> None:
@@ -216,8 +223,9 @@ def run_settings_parsed(spark: SparkSession, source) -> DataFrame:
     parsed = t.model_runs.select("run_id", items.alias("kv"))
     cols = []
     for key, typ in config.SETTINGS_COLUMNS:
-        last = F.element_at(F.filter("kv", _key_is(key)), -1)["v"]
-        cols.append((last if typ == "string" else last.try_cast(typ)).alias(key))
+        last = F.try_element_at(F.filter("kv", _key_is(key)), F.lit(-1))["v"]
+        typed = {"string": last, "double": parse_number(last)}.get(typ, last.try_cast(typ))
+        cols.append(typed.alias(key))
     return parsed.select("run_id", *cols)
 
 

@@ -2,8 +2,9 @@
 
 A cross-tab's last row holds column totals and its last column row totals.
 The position of both is each file's largest row and column number, found by a
-per-file aggregate: every task pre-aggregates its cells, so only one small
-record per file and task is shuffled, and the result joins back on file_id.
+per-file aggregate over three narrow columns: every task pre-aggregates its
+cells, so only one small record per file and task is shuffled. It joins the
+file selection, which then meets the cells; the cells themselves stay put.
 No step groups a whole run, so the one long run that holds a large share of
 all cells spreads over many tasks like any other.
 """
@@ -13,8 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landledger import config
 from landledger.plans.catalog import file_selection
-from landledger.sources.tables import Tables
+from landledger.sources.tables import Tables, is_small
 
 
 def file_shape(cells: DataFrame) -> DataFrame:
@@ -29,8 +31,13 @@ def cells_of(t: Tables, files: DataFrame) -> DataFrame:
     ``files`` holds file_id and any descriptive columns (not run_id, which the
     cells carry). Adds ``last_row`` and ``last_col``.
     """
-    cells = t.matrix_cells.join(file_selection(t, files.drop("run_id")), "file_id")
-    return cells.join(file_shape(cells), "file_id")
+    selection = files.drop("run_id")
+    shapes = t.memo("file_shapes", lambda: file_shape(t.matrix_cells))
+    shaped = file_selection(t, selection).join(shapes, "file_id")
+    # One row per selected file, so it is as small as the selection itself.
+    if is_small(selection, config.MAX_BROADCAST_SELECTION_BYTES):
+        shaped = F.broadcast(shaped)
+    return t.matrix_cells.join(shaped, "file_id")
 
 
 def is_body(last_col: bool = True):

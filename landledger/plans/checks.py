@@ -18,7 +18,7 @@ from landledger.plans.catalog import (catalog, current_files, file_selection, si
                                      superseded)
 from landledger.plans.cells import cells_of, header_at
 from landledger.plans.sql_text import BASE
-from landledger.session import job_folder
+from landledger.session import fresh_folder
 from landledger.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -52,7 +52,7 @@ def validation_frame(t: Tables) -> DataFrame:
     f = per_file.join(rows, "file_id").join(cols, "file_id").join(cat, "file_id", "left")
     depth = F.create_map(*[x for kv in config.HEADER_DEPTH.items() for x in map(F.lit, kv)])
     want = depth[F.col("category")]
-    last_head = F.element_at(F.col("last_header"), -1)
+    last_head = F.try_element_at(F.col("last_header"), F.lit(-1))
     switches = F.coalesce(F.col("base_name").startswith("switches"), F.lit(False))
     reason = (F.when(F.col("n_cells") != F.col("n_rows") * F.col("n_cols"), F.lit("ragged"))
               .when(F.col("max_labels") > 1, F.lit("mixed_row_label"))
@@ -72,12 +72,12 @@ def validation_frame(t: Tables) -> DataFrame:
 def matrix_file_validation(spark: SparkSession, source) -> DataFrame:
     """Validate every cross-tab's shape; write the quarantine table and rejects log.
 
-    Writes, under the job's work folder, ``validation`` (all files),
+    Writes, in a new folder under the job's work folder, ``validation`` (all files),
     ``quarantine`` (failing files) and ``rejects_log`` (one text line per
     failing file with its path and reason), and returns the validation table.
     """
     t = Tables.of(spark, source)
-    out = job_folder(spark, "matrix_validation", t.folder or "frames")
+    out = fresh_folder(spark, "matrix_validation", t.folder or "frames")
     validation_frame(t).write.mode("overwrite").parquet(f"{out}/validation")
     v = spark.read.parquet(f"{out}/validation")
     bad = v.filter(F.col("status") == "quarantined")

@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -71,3 +72,8 @@ def job_folder(spark: SparkSession, job: str, source: str) -> str:
     """
     digest = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
     return f"{work_root(spark)}/{job}/{digest}"
+
+
+def fresh_folder(spark: SparkSession, job: str, source: str) -> str:
+    """A new folder for the results of one call, so that those of earlier calls stay readable."""
+    return f"{job_folder(spark, job, source)}/{uuid.uuid4().hex}"

@@ -153,9 +153,9 @@ def _flat(spark: SparkSession, root: str, glob: str, listing: DataFrame) -> Data
 
 
 def _field(prefix: str) -> Column:
-    """The value of the first column whose lower-cased name starts with ``prefix``."""
+    """The value of the first column whose lower-cased name starts with ``prefix``; null without one."""
     keys = F.filter(F.map_keys("row"), lambda k: k.startswith(prefix))
-    return F.element_at("row", F.element_at(keys, 1))
+    return F.try_element_at(F.col("row"), F.try_element_at(keys, F.lit(1)))
 
 
 def read_quantity_rows(spark: SparkSession, root: str, listing: DataFrame) -> DataFrame:

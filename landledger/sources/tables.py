@@ -34,7 +34,12 @@ def broadcast_if_small(df: DataFrame, max_bytes: int) -> DataFrame:
     left to the planner (a shuffled join, or a broadcast that adaptive
     execution picks from exact runtime sizes).
     """
-    return F.broadcast(df) if estimated_bytes(df) <= max_bytes else df
+    return F.broadcast(df) if is_small(df, max_bytes) else df
+
+
+def is_small(df: DataFrame, max_bytes: int) -> bool:
+    """Whether the estimated size of ``df`` is at most ``max_bytes``."""
+    return estimated_bytes(df) <= max_bytes
 
 
 class Tables:

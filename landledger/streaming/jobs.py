@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from landledger import config
 from landledger.plans import catalog, emissions
 from landledger.streaming.listing import (folder_of, listed_tables, merge_new_files,
-                                          remove_own_folder, run_listing_job, table_exists)
+                                          run_listing_job, table_exists)
 
 
 def catalog_stream_ingest(spark: SparkSession, source,
@@ -27,7 +27,7 @@ def catalog_stream_ingest(spark: SparkSession, source,
     if not table_exists(spark, f"{state}/catalog"):
         return spark.createDataFrame([], catalog.catalog_frame(
             spark.read.parquet(f"{source}/run_files.parquet")).schema)
-    return spark.read.parquet(f"{state}/catalog").select(*catalog.CATALOG_COLUMNS)
+    return catalog.read_catalog(spark, f"{state}/catalog")
 
 
 def _sector_rows(batch: DataFrame) -> DataFrame:
@@ -65,23 +65,33 @@ def net_emissions_stream(spark: SparkSession, source,
     out = f"{state}/net_emissions"
     if not table_exists(spark, out):
         return spark.createDataFrame([], "run_id bigint, year int, net_mt double, cum_mt double")
-    return spark.read.parquet(out).select("run_id", "year", "net_mt", "cum_mt")
+    return spark.read.parquet(out).select(F.col("run_id").cast("bigint"), "year", "net_mt", "cum_mt")
 
 
 FACT_COLUMNS = ["run_id", "year", "sector", "land_use", "land_category", "land_use_category",
                 "irrigation", "source", "gas", "mt"]
 
 
+def _versioned_facts(spark: SparkSession, state: str, before: int | None = None) -> DataFrame:
+    """Each run's facts in its latest version, or in the latest one before a batch."""
+    versions = spark.read.parquet(f"{state}/versions")
+    if before is not None:
+        versions = versions.filter(F.col("epoch") < before)
+    latest = versions.groupBy("run_id").agg(F.max("epoch").alias("epoch"))
+    facts = spark.read.parquet(f"{state}/emission_facts").withColumn("epoch", F.col("epoch").cast("bigint"))
+    return facts.join(latest, ["run_id", "epoch"], "left_semi").select(*FACT_COLUMNS)
+
+
 def emission_facts_upsert(spark: SparkSession, source,
                           files_per_batch: int | None = None) -> DataFrame:
     """Maintain the emission fact table incrementally, replacing rewritten run-years.
 
     A batch that lists sector files marks their (run, year) keys. Facts for
     those keys are recomputed from the current files among everything listed
-    so far; the run's other rows are carried over, and the runs touched are
-    rewritten through a staging copy (a run's partition is never read and
-    overwritten by the same job), which is removed once swapped in. Replaying
-    a batch gives the same rows.
+    so far, and the run's other rows are carried over. The batch writes them as
+    a new version of the runs it touches; a last small write then makes these
+    versions count. A stop before it changes nothing, and a replayed batch
+    writes the same version again.
     """
     source = folder_of(source)
     def handle(batch: DataFrame, epoch: int, state: str) -> None:
@@ -94,22 +104,17 @@ def emission_facts_upsert(spark: SparkSession, source,
         listed = spark.read.parquet(f"{state}/listed").join(runs, "run_id", "left_semi")
         t = listed_tables(spark, source, listed)
         fresh = emissions.facts(t).join(keys, ["run_id", "year"], "left_semi")
-        table = f"{state}/emission_facts"
         merged = fresh.select(*FACT_COLUMNS)
-        if table_exists(spark, table):
-            kept = (spark.read.parquet(table).join(runs, "run_id", "left_semi")
-                    .join(keys, ["run_id", "year"], "left_anti").select(*FACT_COLUMNS))
+        if table_exists(spark, f"{state}/versions"):
+            kept = (_versioned_facts(spark, state, before=epoch).join(runs, "run_id", "left_semi")
+                    .join(keys, ["run_id", "year"], "left_anti"))
             merged = merged.unionByName(kept)
-        stage = f"{state}/staging/epoch={epoch}"
-        merged.write.mode("overwrite").parquet(stage)
-        _overwrite_runs(spark.read.parquet(stage), table)
-        # The staging copy was written by this batch; once swapped in it goes.
-        remove_own_folder(spark, stage)
+        merged.write.mode("overwrite").parquet(f"{state}/emission_facts/epoch={epoch}")
+        runs.withColumn("epoch", F.lit(epoch).cast("bigint")).write.mode("append").parquet(f"{state}/versions")
         keys.unpersist()
 
     state = run_listing_job(spark, "emission_facts_upsert", source, handle, files_per_batch)
-    table = f"{state}/emission_facts"
-    if not table_exists(spark, table):
+    if not table_exists(spark, f"{state}/versions"):
         return emissions.facts(listed_tables(
             spark, source, spark.read.parquet(f"{source}/run_files.parquet").limit(0)))
-    return spark.read.parquet(table).select(*FACT_COLUMNS)
+    return _versioned_facts(spark, state)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from landledger.session import job_folder
 from landledger.sources.tables import Tables
@@ -19,31 +19,28 @@ def _fs_path(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def listing_location(spark: SparkSession, folder: str) -> str:
-    """Where the listing lives: a folder of listing snapshots, or one parquet file.
+def land_new_rows(spark: SparkSession, folder: str, landing: str) -> None:
+    """Add the listing's rows that ``landing`` lacks to it, as new files.
 
-    The streaming file source needs a folder or a glob, so a single file is
-    addressed by a glob that matches only itself.
+    A file stream reads a path once, so it would miss rows that a rewritten
+    listing gains. What it reads is therefore this folder, which only grows.
     """
-    path = f"{folder.rstrip('/')}/run_files.parquet"
-    fs, hpath = _fs_path(spark, path)
-    if fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory():
-        return path
-    return f"{folder.rstrip('/')}/run_files[.]parquet"
+    columns = [x.split(" ")[0] for x in LISTING_SCHEMA.split(", ")]
+    rows = spark.read.schema(LISTING_SCHEMA).parquet(f"{folder.rstrip('/')}/run_files.parquet").select(*columns)
+    if table_exists(spark, landing):
+        have = spark.read.parquet(landing).select(F.col("file_id").alias("landed_id")).distinct()
+        rows = rows.join(have, F.col("file_id").eqNullSafe(F.col("landed_id")), "left_anti").cache()
+        if rows.isEmpty():
+            return
+    rows.write.mode("append").parquet(landing)
+    rows.unpersist()
 
 
 def listing_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(LISTING_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(listing_location(spark, folder))
-
-
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder this job wrote in the same batch (never an input)."""
-    fs, hpath = _fs_path(spark, path)
-    if fs.exists(hpath):
-        fs.delete(hpath, True)
+    return reader.parquet(folder)
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -81,7 +78,8 @@ def run_listing_job(spark: SparkSession, job: str, folder: str,
                     files_per_batch: int | None = None) -> str:
     """Run a listing stream to the end of the available input; return the job folder."""
     state = job_folder(spark, job, folder)
-    q = (listing_stream(spark, folder, files_per_batch).writeStream
+    land_new_rows(spark, folder, f"{state}/landing")
+    q = (listing_stream(spark, f"{state}/landing", files_per_batch).writeStream
          .foreachBatch(lambda df, epoch: handle(df, epoch, state))
          .option("checkpointLocation", f"{state}/checkpoint")
          .trigger(availableNow=True)

@@ -44,7 +44,7 @@ def test_validation_reasons_and_quarantine(spark, tmp_path):
                    3: ("quarantined", "mixed_row_label"), 4: ("quarantined", "mixed_header"),
                    5: ("quarantined", "header_depth"), 6: ("quarantined", "no_margin_row"),
                    7: ("quarantined", "no_margin_column"), 8: ("ok", None)}
-    out = job_folder(spark, "matrix_validation", str(tmp_path / "frames"))
+    (out,) = glob.glob(f"{job_folder(spark, 'matrix_validation', str(tmp_path / 'frames')).removeprefix('file:')}/*")
     q = spark.read.parquet(f"{out}/quarantine")
     assert sorted(r.file_id for r in q.collect()) == [2, 3, 4, 5, 6, 7]
     log = "".join(open(f).read() for f in glob.glob(os.path.join(out, "rejects_log", "part-*")))
