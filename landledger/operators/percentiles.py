@@ -9,23 +9,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landledger.operators.ordered import ranked
+
 
 def exact_bands(df: DataFrame, keys: Sequence[str], value: str,
                 percentiles: Sequence[int]) -> DataFrame:
     """n, min, max, mean and exact percentiles of ``value`` per group.
 
-    Ranks come from a window sorted per group; a group is one sorted,
-    spillable task.
+    Ranks are found range by range, so a group of any size is spread over many
+    tasks. ``df`` should be settled, since it is read more than once.
     """
-    g = Window.partitionBy(*keys)
-    ranked = df.select(*keys, value, F.row_number().over(g.orderBy(value)).alias("_rk"),
-                       F.count(F.lit(1)).over(g).alias("_n"))
+    places = ranked(df.select(*keys, value), keys, value, rank="_rk", size="_n")
     picks = [F.max(F.when(F.col("_rk") == F.floor((F.col("_n") * p + 99) / 100), F.col(value)))
              .alias(f"p{p}") for p in percentiles]
-    return ranked.groupBy(*keys).agg(
+    return places.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"), F.min(value).alias("min"), F.max(value).alias("max"),
         F.avg(value).alias("mean"), *picks)
 

@@ -264,6 +264,49 @@ def emission_intensity(spark: SparkSession, source) -> DataFrame:
                     .alias("t_per_km2")))
 
 
+def emission_gas_share_change(spark: SparkSession, source) -> DataFrame:
+    """Change of each gas's share of agricultural emissions since the run's previous reported year.
+
+    A gas without emissions in one of the run's years counts as 0 there; a year
+    whose emissions sum to 0 has no shares.
+    """
+    g = by(Tables.of(spark, source), AGL, "gas")
+    gases = g.groupBy("run_id").agg(F.collect_set("gas").alias("gases"))
+    years = g.groupBy("run_id", "year").agg(
+        F.sum("mt").alias("total"), F.map_from_entries(F.collect_list(F.struct("gas", "mt"))).alias("now"))
+    w = Window.partitionBy("run_id").orderBy("year")
+    pairs = (years.select("*", F.lag("year").over(w).alias("prev_year"), F.lag("total").over(w).alias("prev_total"),
+                          F.lag("now").over(w).alias("before"))
+             .filter(F.col("prev_year").isNotNull()).join(gases, "run_id")
+             .withColumn("gas", F.explode("gases")))
+
+    def share(amounts: str, total: str) -> F.Column:
+        mt = F.coalesce(F.try_element_at(F.col(amounts), F.col("gas")), F.lit(0.0))
+        return F.when(F.col(total) != 0, 100 * mt / F.col(total))
+
+    now = share("now", "total")
+    return pairs.select("run_id", "year", "gas", "prev_year", now.alias("share_pct"),
+                        (now - share("before", "prev_total")).alias("change_pp"))
+
+
+def emission_change_drivers(spark: SparkSession, source) -> DataFrame:
+    """Split each land use's change in emissions into an area and an intensity effect.
+
+    Each effect is its own change times the mean of the other factor, so the two
+    sum to the whole change. Without area in either year all of it is the area's.
+    """
+    w = Window.partitionBy("run_id", "land_use").orderBy("year")
+    e = emission_intensity(spark, source).select(
+        "run_id", "land_use", "year", "mt", "area_km2",
+        *[F.lag(c).over(w).alias(f"prev_{c}") for c in ("year", "mt", "area_km2")])
+    mt, area, mt0, area0 = map(F.col, ("mt", "area_km2", "prev_mt", "prev_area_km2"))
+    change, split = mt - mt0, (area != 0) & (area0 != 0)
+    return e.filter(F.col("prev_year").isNotNull()).select(
+        "run_id", "land_use", "year", "prev_year", change.alias("change_mt"),
+        F.when(split, (area - area0) * (mt / area + mt0 / area0) / 2).otherwise(change).alias("area_effect_mt"),
+        F.when(split, (mt / area - mt0 / area0) * (area + area0) / 2).otherwise(0.0).alias("intensity_effect_mt"))
+
+
 def sector_detail_reconciliation(spark: SparkSession, source) -> DataFrame:
     """Stored sector totals against the sum of the detail the facts keep."""
     t = Tables.of(spark, source)
@@ -440,3 +483,29 @@ SELECT e.run_id, e.year, e.land_use, e.mt, a.area_km2,
 FROM (SELECT run_id, year, land_use, coalesce(sum(mt), 0) AS mt FROM alloc
       WHERE sector = 'Agricultural Landuse' GROUP BY ALL) e
 JOIN area_lu a USING (run_id, year, land_use)"""
+
+EMISSION_GAS_SHARE_CHANGE_SQL = _SECTOR_FILES + """,
+gas_mt AS (SELECT run_id, year, gas, coalesce(sum(mt), 0) AS mt FROM alloc
+           WHERE sector = 'Agricultural Landuse' GROUP BY ALL),
+full_grid AS (
+  SELECT y.run_id, y.year, g.gas, coalesce(m.mt, 0) AS mt
+  FROM (SELECT DISTINCT run_id, year FROM gas_mt) y JOIN (SELECT DISTINCT run_id, gas FROM gas_mt) g USING (run_id)
+  LEFT JOIN gas_mt m ON m.run_id = y.run_id AND m.year = y.year AND m.gas = g.gas),
+shares AS (SELECT run_id, year, gas,
+                  100 * mt / nullif(sum(mt) OVER (PARTITION BY run_id, year), 0) AS share_pct FROM full_grid)
+SELECT * FROM (
+  SELECT run_id, year, gas, lag(year) OVER w AS prev_year, share_pct,
+         share_pct - lag(share_pct) OVER w AS change_pp
+  FROM shares WINDOW w AS (PARTITION BY run_id, gas ORDER BY year))
+WHERE prev_year IS NOT NULL"""
+
+EMISSION_CHANGE_DRIVERS_SQL = f"""
+WITH e AS ({EMISSION_INTENSITY_SQL}),
+p AS (SELECT *, lag(year) OVER w AS prev_year, lag(mt) OVER w AS mt0, lag(area_km2) OVER w AS area0
+      FROM e WINDOW w AS (PARTITION BY run_id, land_use ORDER BY year))
+SELECT run_id, land_use, year, prev_year, mt - mt0 AS change_mt,
+       CASE WHEN area_km2 = 0 OR area0 = 0 THEN mt - mt0
+            ELSE (area_km2 - area0) * (mt / area_km2 + mt0 / area0) / 2 END AS area_effect_mt,
+       CASE WHEN area_km2 = 0 OR area0 = 0 THEN 0.0
+            ELSE (mt / area_km2 - mt0 / area0) * (area_km2 + area0) / 2 END AS intensity_effect_mt
+FROM p WHERE prev_year IS NOT NULL"""

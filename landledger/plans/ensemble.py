@@ -2,17 +2,19 @@
 
 Per-run series are small (one row per run and year), so these aggregate a
 table whose size grows with the number of runs, not with the cells behind
-them. Exact percentiles use a window sort per (scenario, year) group; the
-approximate variant uses mergeable quantile sketches with partial
-aggregation, for ensembles whose groups are too large for one task.
+them. Ranks, exact percentiles and trade-offs split each group into ranges of
+values, so a scenario that holds most runs is still spread over many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landledger.operators.ordered import ranked, settled, unbeaten
 from landledger.operators.percentiles import approx_bands, exact_bands
+from landledger.operators.series import last_rows
+from landledger.plans.area import land_use_area
 from landledger.plans.catalog import run_settings_parsed
 from landledger.plans.emissions import EMISSION_CTES, net
 from landledger.plans.money import MONEY_CTES, profit
@@ -53,11 +55,10 @@ def scenario_profit_summary(spark: SparkSession, source) -> DataFrame:
 def scenario_emission_ranking(spark: SparkSession, source) -> DataFrame:
     """Rank runs in each scenario by cumulative net emissions at their final year."""
     t = Tables.of(spark, source)
-    f = with_scenario(t, final_year(net(t), "cum_mt"))
-    w = Window.partitionBy("scenario").orderBy("cum_mt", "run_id")
-    return f.select("run_id", "scenario", F.col("last_year").cast("int"),
-                    F.col("cum_mt").alias("final_cum_mt"),
-                    F.row_number().over(w).cast("int").alias("rank"))
+    f = settled(with_scenario(t, final_year(net(t), "cum_mt")))
+    return ranked(f, ["scenario"], "cum_mt", ["run_id"]).select(
+        "run_id", "scenario", F.col("last_year").cast("int"),
+        F.col("cum_mt").alias("final_cum_mt"), F.col("rank").cast("int"))
 
 
 def emission_target_gap(spark: SparkSession, source) -> DataFrame:
@@ -81,7 +82,7 @@ def ensemble_emission_bands(spark: SparkSession, source) -> DataFrame:
     values at or below it: the value at that rank in ascending order.
     """
     t = Tables.of(spark, source)
-    b = exact_bands(with_scenario(t, net(t)), ["scenario", "year"], "net_mt", PERCENTILES)
+    b = exact_bands(settled(with_scenario(t, net(t))), ["scenario", "year"], "net_mt", PERCENTILES)
     return b.select("scenario", "year", F.col("n").alias("n_runs"), F.col("min").alias("min_mt"),
                     *[F.col(f"p{p}").alias(f"p{p}_mt") for p in PERCENTILES],
                     F.col("max").alias("max_mt"), F.col("mean").alias("mean_mt"))
@@ -119,6 +120,70 @@ def baseline_difference(spark: SparkSession, source,
                     (F.col("profit_billion") - F.col("base_profit")).alias("profit_diff_billion")))
 
 
+def emission_profit_frontier(spark: SparkSession, source) -> DataFrame:
+    """Each year's best trade-offs: runs that no other run beats on both net emissions and profit.
+
+    Only runs with both figures in a year are compared, across all scenarios.
+    """
+    t = Tables.of(spark, source)
+    both = net(t).join(profit(t), ["run_id", "year"]).select("year", "run_id", "net_mt", "profit_billion")
+    both = settled(both.dropna(subset=["net_mt", "profit_billion"]))
+    compared = both.groupBy("year").agg(F.count(F.lit(1)).alias("n_runs"))
+    best = unbeaten(both, ["year"], "net_mt", "profit_billion").join(compared, "year")
+    return with_scenario(t, best).select("year", "run_id", "scenario", "net_mt", "profit_billion", "n_runs")
+
+
+def land_use_shares(t: Tables) -> DataFrame:
+    """Per run: the percentage of its land under each land use in its last year, in one fixed order.
+
+    Runs without any land are left out.
+    """
+    labels = sorted(r[0] for r in t.lookup("land_uses").select("rollup_label").distinct().collect())
+    last = last_rows(land_use_area(t), ["run_id"], "year")
+    areas = (last.groupBy("run_id")
+             .agg(F.sum("area_km2").alias("total"),
+                  F.map_from_entries(F.collect_list(F.struct("land_use", "area_km2"))).alias("areas"))
+             .filter(F.col("total") != 0))
+    share = lambda k: 100 * F.coalesce(F.try_element_at("areas", k), F.lit(0.0)) / F.col("total")
+    return areas.select("run_id", F.transform(F.array(*map(F.lit, labels)), share).alias("shares"))
+
+
+def _distance(shares: list[float]) -> Column:
+    """Half the summed absolute difference between a run's shares and the given ones."""
+    apart = F.zip_with("shares", F.array(*map(F.lit, shares)), lambda a, b: F.abs(a - b))
+    return F.aggregate(apart, F.lit(0.0), lambda total, x: total + x) / 2
+
+
+def representative_runs(spark: SparkSession, source, n: int = 10,
+                        baseline_run_id: int = DEFAULT_BASELINE_RUN_ID) -> DataFrame:
+    """Pick ``n`` runs that together span the land-use outcomes; assign every run to the nearest one.
+
+    The baseline comes first (without it, the smallest run id), then always the
+    run that is farthest from its nearest pick. A pick is one short list of
+    shares; only those lists pass through the driver.
+    """
+    runs = settled(land_use_shares(Tables.of(spark, source)))
+    picks = runs.orderBy(F.col("run_id") != baseline_run_id, "run_id").limit(1).collect()
+    while picks and len(picks) < n:
+        rest = runs.filter(~F.col("run_id").isin([p.run_id for p in picks]))
+        nearest = F.array_min(F.array(*[_distance(p.shares) for p in picks]))
+        farthest = rest.orderBy(F.desc(nearest), "run_id").limit(1).collect()
+        if not farthest:
+            break
+        picks += farthest
+    options = [F.struct((F.col("run_id") != p.run_id).alias("other"), _distance(p.shares).alias("distance"),
+                        F.lit(i).alias("pick_no"), F.lit(p.run_id).cast("bigint").alias("pick"))
+               for i, p in enumerate(picks, start=1)]
+    # A pick represents itself; other runs go to the nearest pick, then the earlier one.
+    if not options:
+        return runs.select("run_id", F.lit(None).cast("int").alias("pick_no"),
+                           F.lit(None).cast("bigint").alias("representative_id"),
+                           F.lit(None).cast("double").alias("distance_pct"))
+    return runs.select("run_id", F.array_min(F.array(*options)).alias("best")).select(
+        "run_id", F.when(~F.col("best.other"), F.col("best.pick_no")).alias("pick_no"),
+        F.col("best.pick").alias("representative_id"), F.col("best.distance").alias("distance_pct"))
+
+
 # ------------------------------------------------------- reference SQL
 
 _NET = BASE + EMISSION_CTES + """,
@@ -176,3 +241,14 @@ LEFT JOIN rcp p ON p.run_id = n.run_id AND p.year = n.year
 LEFT JOIN (SELECT year, profit_billion FROM rcp WHERE run_id = {DEFAULT_BASELINE_RUN_ID}) bp
   ON bp.year = n.year
 WHERE n.run_id <> {DEFAULT_BASELINE_RUN_ID}"""
+
+EMISSION_PROFIT_FRONTIER_SQL = BASE + EMISSION_CTES + MONEY_CTES + """,
+compared AS (SELECT n.year, n.run_id, n.net_mt, p.profit_billion
+             FROM net_cum n JOIN rcp p USING (run_id, year))
+SELECT a.year, a.run_id, r.scenario, a.net_mt, a.profit_billion,
+       (SELECT count(*) FROM compared c WHERE c.year = a.year) AS n_runs
+FROM compared a LEFT JOIN model_runs r USING (run_id)
+WHERE NOT EXISTS (
+  SELECT 1 FROM compared b
+  WHERE b.year = a.year AND b.net_mt <= a.net_mt AND b.profit_billion >= a.profit_billion
+    AND (b.net_mt < a.net_mt OR b.profit_billion > a.profit_billion))"""

@@ -17,7 +17,7 @@ from landledger import config
 # Tables a job may read; the first four are fixed-size lookups.
 LOOKUPS = ("land_uses", "emission_sources", "gas_shares", "report_pages")
 GROWING = ("model_runs", "run_files", "matrix_cells", "quantity_rows",
-           "water_rows")
+           "water_rows", "report_outputs")
 TABLES = LOOKUPS + GROWING
 
 

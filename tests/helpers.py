@@ -8,7 +8,7 @@ import os
 import duckdb
 
 TABLES = ["land_uses", "emission_sources", "gas_shares", "report_pages", "model_runs",
-          "run_files", "matrix_cells", "quantity_rows", "water_rows"]
+          "run_files", "matrix_cells", "quantity_rows", "water_rows", "report_outputs"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
@@ -62,7 +62,9 @@ def close(a, b, rel=1e-9, abs_tol=1e-9) -> bool:
         if isinstance(a, float) and isinstance(b, float) and math.isnan(a) and math.isnan(b):
             return True
         return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_tol)
-    if isinstance(a, (list, tuple)) or hasattr(a, "asDict"):
+    if hasattr(a, "asDict") and isinstance(b, dict):
+        a = a.asDict()
+    if isinstance(a, (list, tuple)):
         return len(a) == len(b) and all(close(x, y, rel, abs_tol) for x, y in zip(a, b))
     if isinstance(a, dict):
         return a.keys() == b.keys() and all(close(a[k], b[k], rel, abs_tol) for k in a)
