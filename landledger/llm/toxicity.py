@@ -41,7 +41,9 @@ FOLD = Fold(parts=4, rest=2)
 FEATURES = ["insults", "insult_rate", "learnt", "learnt_rate", "aimed_rate", "second_person_rate",
             "disguised_rate", "capital_rate", "shouted_rate", "punctuation_rate", "exclamation_rate", "odd_word_rate", "log_words"]
 _FEATURES = pa.struct([(x, pa.float64()) for x in FEATURES])
-_SEPARATORS = str.maketrans({c: " " for c in "\t\n\r\v\f,;:?\"'()[]{}<>|/\\«»“”„¿¡"})
+#: Signs that part words, as white space does.
+_WIDE_SEPARATORS = "«»“”„¿¡"
+_SEPARATORS = bytes(ord(" ") if c in b",;:?\"'()[]{}<>|/\\" else c for c in range(256))
 _EDGES = "!.*-_$%&#@~^+="
 _DISGUISES = str.maketrans(DISGUISES)
 
@@ -49,7 +51,10 @@ _DISGUISES = str.maketrans(DISGUISES)
 def text_features(text: str | None, insults: WordList, learnt: WordList) -> list[float]:
     """The features of one text, in the order of FEATURES; a null counts as empty."""
     text = text or ""
-    plain = text.translate(_SEPARATORS)
+    raw = text.encode()
+    plain = raw.translate(_SEPARATORS).decode()
+    for sign in _WIDE_SEPARATORS:
+        plain = plain.replace(sign, " ")
     words = [w.strip(_EDGES) for w in plain.lower().split()]
     count, chars = max(1, len(words)), max(1, len(text))
     plain_insults = sum(map(insults.__getitem__, words))
@@ -58,7 +63,6 @@ def text_features(text: str | None, insults: WordList, learnt: WordList) -> list
     disguised = sum(learnt[w.translate(_DISGUISES)] for w in odd)
     pronouns = {k for k, w in enumerate(words) if w in _SECOND_PERSON}
     aimed = sum(any(j in pronouns for j in range(k - NEAR_WORDS, k + NEAR_WORDS + 1)) for k in at) if pronouns else 0
-    raw = text.encode()
     return [plain_insults, plain_insults / count, len(at), len(at) / count, aimed / count, len(pronouns) / count,
             disguised / count, (len(raw) - len(raw.translate(None, _CAPITALS))) / chars, sum(map(str.isupper, plain.split())) / count,
             (len(raw) - len(raw.translate(None, _PUNCTUATION))) / chars, text.count("!") / chars, len(odd) / count,
