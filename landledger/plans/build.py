@@ -94,6 +94,15 @@ REPORTS = {
     "water_volume": (water.water_volume, _wide(["year"], "region", "required_ml")),
 }
 
+# Written beside the reports, but not counted in the manifest.
+SIDE_TABLES = {
+    "emission_gas_share_change": (emissions.emission_gas_share_change,
+                                  _wide(["year"], "gas", "change_pp")),
+    # Regions that the water reports leave out because a file repeats them.
+    "water_duplicate_regions": (water.water_duplicate_regions, lambda df, out: sink.write_long_csv(
+        df, out, [c for c in df.columns if c != "run_id"], ["year", "region"])),
+}
+
 
 def materialise_facts(t: Tables, folder: str) -> None:
     """Write the shared derived tables once and swap in the written copies.
@@ -119,7 +128,7 @@ def materialise_facts(t: Tables, folder: str) -> None:
 
 
 def _write_report(spark: SparkSession, t: Tables, name: str, out: str) -> DataFrame:
-    query, write = REPORTS[name]
+    query, write = (REPORTS | SIDE_TABLES)[name]
     df = query(spark, t).persist(StorageLevel.MEMORY_AND_DISK)
     write(df, f"{out}/{name}")
     counts = (df.groupBy("run_id").count()
@@ -141,7 +150,8 @@ def report_build_all(spark: SparkSession, source, out_dir: str | None = None) ->
     out = out_dir or job_folder(spark, "reports", t.folder or "frames")
     materialise_facts(t, f"{out}/_facts")
     with ThreadPoolExecutor(PARALLEL_WRITES) as pool:
-        parts = list(pool.map(lambda n: _write_report(spark, t, n, out), REPORTS))
+        written = list(pool.map(lambda n: _write_report(spark, t, n, out), [*REPORTS, *SIDE_TABLES]))
+    parts = written[:len(REPORTS)]
     n = parts[0]
     for c in parts[1:]:
         n = n.unionByName(c)

@@ -52,6 +52,9 @@ def test_report_build_all(spark, odd, tmp_path):
     doc = json.loads(_read_run(f"{out}/emissions_nested", run))
     assert [d["name"] for d in doc] == sorted(d["name"] for d in doc)
     assert all([x["name"] for x in d["data"]] == sorted(x["name"] for x in d["data"]) for d in doc)
+    gases = _read_run(f"{out}/emission_gas_share_change", run).splitlines()[0].split(",")
+    assert gases[0] == "year" and gases[1:] == sorted(gases[1:]) != []
+    assert os.path.isdir(f"{out}/water_duplicate_regions")
     html = _read_run(f"{out}/transition_area_heatmap", run)
     assert html.startswith("<table>") and html.rstrip().endswith("</table>")
 
