@@ -42,13 +42,13 @@ PARALLEL_WRITES = 4
 
 
 def _wide(index, pivot, value, last=()):
-    return lambda df, out: sink.write_wide_csv(df, out, index, pivot, value, last)
+    return lambda df, out, runs: sink.write_wide_csv(df, out, index, pivot, value, last, runs)
 
 
-def _breakdowns(df: DataFrame, out: str) -> None:
+def _breakdowns(df: DataFrame, out: str, runs: DataFrame) -> None:
     for n, (dim, _) in enumerate(config.MONEY_DIMENSIONS, start=1):
         sink.write_wide_csv(df.filter(F.col("dimension") == dim),
-                            f"{out}/{n}_{dim}", ["year"], "member", "value_billion")
+                            f"{out}/{n}_{dim}", ["year"], "member", "value_billion", runs=runs)
 
 
 # Report name -> (query, writer of its per-run output).
@@ -57,9 +57,9 @@ REPORTS = {
                                 _wide(["year"], "commodity", "quantity_kt")),
     "revenue_breakdowns": (money.revenue_breakdowns, _breakdowns),
     "cost_breakdowns": (money.cost_breakdowns, _breakdowns),
-    "revenue_cost_profit": (money.revenue_cost_profit, lambda df, out: sink.write_long_csv(
+    "revenue_cost_profit": (money.revenue_cost_profit, lambda df, out, runs: sink.write_long_csv(
         df, out, ["year", "revenue_billion", "cost_billion", "profit_billion", "rev_color",
-                  "cost_color"], ["year"])),
+                  "cost_color"], ["year"], runs)),
     "area_by_land_use": (area.area_by_land_use, _wide(["year"], "land_use", "area_km2")),
     "area_by_irrigation": (area.area_by_irrigation, _wide(["year"], "irrigation", "area_km2")),
     "managed_area_by_technique": (area.managed_area_by_technique,
@@ -68,8 +68,8 @@ REPORTS = {
                                  _wide(["year"], "land_use", "area_km2")),
     "transition_area_heatmap": (transitions.transition_area_heatmap, sink.write_heatmap_html),
     "transition_pct_heatmap": (transitions.transition_pct_heatmap, sink.write_heatmap_html),
-    "net_emissions": (emissions.net_emissions, lambda df, out: sink.write_long_csv(
-        df, out, ["year", "net_mt", "cum_mt"], ["year"])),
+    "net_emissions": (emissions.net_emissions, lambda df, out, runs: sink.write_long_csv(
+        df, out, ["year", "net_mt", "cum_mt"], ["year"], runs)),
     "emissions_by_sector": (emissions.emissions_by_sector,
                             _wide(["year"], "sector", "mt", last=[config.NET_EMISSION])),
     "emissions_by_land_category": (emissions.emissions_by_land_category,
@@ -99,8 +99,8 @@ SIDE_TABLES = {
     "emission_gas_share_change": (emissions.emission_gas_share_change,
                                   _wide(["year"], "gas", "change_pp")),
     # Regions that the water reports leave out because a file repeats them.
-    "water_duplicate_regions": (water.water_duplicate_regions, lambda df, out: sink.write_long_csv(
-        df, out, [c for c in df.columns if c != "run_id"], ["year", "region"])),
+    "water_duplicate_regions": (water.water_duplicate_regions, lambda df, out, runs: sink.write_long_csv(
+        df, out, [c for c in df.columns if c != "run_id"], ["year", "region"], runs)),
 }
 
 
@@ -127,10 +127,10 @@ def materialise_facts(t: Tables, folder: str) -> None:
             t.replace(name, df)
 
 
-def _write_report(spark: SparkSession, t: Tables, name: str, out: str) -> DataFrame:
+def _write_report(spark: SparkSession, t: Tables, name: str, out: str, runs: DataFrame) -> DataFrame:
     query, write = (REPORTS | SIDE_TABLES)[name]
     df = query(spark, t).persist(StorageLevel.MEMORY_AND_DISK)
-    write(df, f"{out}/{name}")
+    write(df, f"{out}/{name}", runs)
     counts = (df.groupBy("run_id").count()
               .select("run_id", F.lit(name).alias("report"), F.col("count").alias("n")))
     path = f"{out}/_manifest/{name}"
@@ -144,19 +144,22 @@ def report_build_all(spark: SparkSession, source, out_dir: str | None = None) ->
 
     Reports go to ``<out_dir>/<report>/run_id=<id>/``; by default ``out_dir``
     is a folder for this input under the session's shared work folder.
-    Returns a manifest with the number of rows each report has per run.
+    A report without rows is written too, with its header only, so that no run
+    keeps a report that no longer holds. Returns a manifest with the number of
+    rows each report has per run.
     """
     t = Tables.of(spark, source)
     out = out_dir or job_folder(spark, "reports", t.folder or "frames")
     materialise_facts(t, f"{out}/_facts")
+    runs = (catalog.current_files(t).select("run_id").distinct()
+            .join(t.model_runs.select("run_id"), "run_id", "left_semi")).cache()
     with ThreadPoolExecutor(PARALLEL_WRITES) as pool:
-        written = list(pool.map(lambda n: _write_report(spark, t, n, out), [*REPORTS, *SIDE_TABLES]))
+        written = list(pool.map(lambda n: _write_report(spark, t, n, out, runs), [*REPORTS, *SIDE_TABLES]))
+    runs.unpersist()
     parts = written[:len(REPORTS)]
     n = parts[0]
     for c in parts[1:]:
         n = n.unionByName(c)
-    runs = (catalog.current_files(t).select("run_id").distinct()
-            .join(t.model_runs.select("run_id"), "run_id", "left_semi"))
     names = spark.createDataFrame([(r,) for r in REPORTS], "report string")
     # Every run with current files x every report; the report list is fixed.
     grid = runs.crossJoin(F.broadcast(names))

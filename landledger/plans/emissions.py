@@ -118,11 +118,14 @@ def categories(t: Tables) -> DataFrame:
     return t.memo("category_totals", build)
 
 
+def net_of(sector_totals: DataFrame) -> DataFrame:
+    """Annual and cumulative emissions of each run from its sector totals."""
+    y = sector_totals.groupBy("run_id", "year").agg(_sum0().alias("net_mt"))
+    return running_total(y, ["run_id"], "year", "net_mt", "cum_mt")
+
+
 def net(t: Tables) -> DataFrame:
-    def build():
-        y = totals(t).groupBy("run_id", "year").agg(_sum0().alias("net_mt"))
-        return running_total(y, ["run_id"], "year", "net_mt", "cum_mt")
-    return t.memo("net_emissions", build)
+    return t.memo("net_emissions", lambda: net_of(totals(t)))
 
 
 def last_year_rows(df: DataFrame) -> DataFrame:

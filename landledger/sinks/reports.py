@@ -15,8 +15,16 @@ def csv_field(c: Column) -> Column:
     return F.coalesce(F.when(s.rlike('[",\\r\\n]'), quoted).otherwise(s), F.lit(""))
 
 
-def write_run_text(lines: DataFrame, out: str) -> None:
-    """Write (run_id, k, value) lines as one text file per run, in k order."""
+def write_run_text(lines: DataFrame, out: str, runs: DataFrame | None = None, empty: str = "") -> None:
+    """Write (run_id, k, value) lines as one text file per run, in k order.
+
+    Those of ``runs`` (run_id) without lines get the text ``empty``, which also
+    replaces what an earlier job wrote for them. Other runs keep their files.
+    """
+    if runs is not None:
+        bare = runs.select("run_id").join(lines.select("run_id").distinct(), "run_id", "left_anti")
+        lines = lines.unionByName(bare.select(
+            "run_id", F.lit(None).cast(lines.schema["k"].dataType).alias("k"), F.lit(empty).alias("value")))
     (lines.repartition("run_id").sortWithinPartitions("run_id", "k")
      .select("run_id", "value")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -54,12 +62,14 @@ def wide_lines(df: DataFrame, index: Sequence[str], pivot: str, value: str,
 
 
 def write_wide_csv(df: DataFrame, out: str, index: Sequence[str], pivot: str, value: str,
-                   last: Sequence[str] = ()) -> None:
-    write_run_text(wide_lines(df, index, pivot, value, last), out)
+                   last: Sequence[str] = (), runs: DataFrame | None = None) -> None:
+    """A wide CSV per run; those of ``runs`` without rows get a header only."""
+    write_run_text(wide_lines(df, index, pivot, value, last), out, runs, ",".join(index))
 
 
-def write_long_csv(df: DataFrame, out: str, columns: Sequence[str], order: Sequence[str]) -> None:
-    """A headed CSV per run with the given columns, ordered by ``order``."""
+def write_long_csv(df: DataFrame, out: str, columns: Sequence[str], order: Sequence[str],
+                   runs: DataFrame | None = None) -> None:
+    """A headed CSV per run with the given columns, ordered by ``order``; see ``write_wide_csv``."""
     head = df.select("run_id").distinct().select(
         "run_id", F.struct(F.lit(0).alias("k0"), F.lit("").alias("k1")).alias("k"),
         F.lit(",".join(columns)).alias("value"))
@@ -67,21 +77,27 @@ def write_long_csv(df: DataFrame, out: str, columns: Sequence[str], order: Seque
                      F.struct(F.lit(1).alias("k0"),
                               F.to_json(F.struct(*order)).alias("k1")).alias("k"),
                      F.concat_ws(",", *[csv_field(F.col(c)) for c in columns]).alias("value"))
-    write_run_text(head.unionByName(body), out)
+    write_run_text(head.unionByName(body), out, runs, ",".join(columns))
+
 
+def write_nested_json(df: DataFrame, out: str, runs: DataFrame | None = None) -> None:
+    """One JSON array per run: [{name: source, data: [{name, value}]}] by source.
 
-def write_nested_json(df: DataFrame, out: str) -> None:
-    """One JSON array per run: [{name: source, data: [{name, value}]}] by source."""
+    Those of ``runs`` without rows get an empty array.
+    """
     doc = (df.groupBy("run_id")
            .agg(F.array_sort(F.collect_list(
                F.struct(F.col("source").alias("name"), F.col("data")))).alias("doc")))
     lines = doc.select("run_id", F.lit(0).alias("k"),
                        F.to_json("doc", {"ignoreNullFields": "false"}).alias("value"))
-    write_run_text(lines, out)
+    write_run_text(lines, out, runs, "[]")
+
 
+def write_heatmap_html(df: DataFrame, out: str, runs: DataFrame | None = None) -> None:
+    """An HTML table per run: rows and columns in file order, cells shaded by intensity.
 
-def write_heatmap_html(df: DataFrame, out: str) -> None:
-    """An HTML table per run: rows and columns in file order, cells shaded by intensity."""
+    Those of ``runs`` without rows get an empty table.
+    """
     esc = lambda c: F.replace(F.replace(F.replace(c, F.lit("&"), F.lit("&amp;")),
                                         F.lit("<"), F.lit("&lt;")), F.lit(">"), F.lit("&gt;"))
     td = F.format_string('<td style="background-color: rgba(255, 0, 0, %.3f)">%s</td>',
@@ -107,4 +123,4 @@ def write_heatmap_html(df: DataFrame, out: str) -> None:
              .select("run_id", F.lit(0).alias("k"),
                      F.concat(F.lit("<table>"), F.array_join(F.transform("t", lambda x: x["tr"]), ""),
                               F.lit("</table>")).alias("value")))
-    write_run_text(table, out)
+    write_run_text(table, out, runs, "<table></table>")

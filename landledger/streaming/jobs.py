@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from landledger import config
 from landledger.plans import catalog, emissions
 from landledger.streaming.listing import (folder_of, listed_tables, merge_new_files,
                                           run_listing_job, table_exists)
+from landledger.sources.tables import Tables
 
 
 def catalog_stream_ingest(spark: SparkSession, source,
@@ -36,85 +39,79 @@ def _sector_rows(batch: DataFrame) -> DataFrame:
                     & F.col("year").isNotNull())
 
 
-def _overwrite_runs(df: DataFrame, table: str) -> None:
-    """Replace the given runs' partitions; a run's rows are spread by year over tasks."""
-    (df.repartition("run_id", "year").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(table))
+def _latest_rows(spark: SparkSession, table: str, before: int | None = None) -> DataFrame:
+    """Each run's rows in its latest version, or in the latest one before a batch."""
+    versions = spark.read.parquet(f"{table}_versions")
+    if before is not None:
+        versions = versions.filter(F.col("epoch") < before)
+    latest = versions.groupBy("run_id").agg(F.max("epoch").alias("epoch"))
+    rows = spark.read.parquet(table).withColumn("epoch", F.col("epoch").cast("bigint"))
+    return rows.join(latest, ["run_id", "epoch"], "left_semi").drop("epoch")
+
+
+def _replace_years(batch: DataFrame, epoch: int, state: str, source: str, table: str,
+                   build: Callable[[Tables], DataFrame]) -> DataFrame | None:
+    """Replace the rows of the run-years whose sector files a batch lists.
+
+    ``build`` makes the rows from the current files among everything listed so
+    far; only the cells of the runs touched are read, and these runs' other
+    years are carried over. The batch writes them as a new version of the runs;
+    a last small write then makes it count. A stop before it changes nothing,
+    and a replayed batch writes the same version again. Returns the new version,
+    or None if the batch lists no sector files.
+    """
+    spark = batch.sparkSession
+    merge_new_files(batch, f"{state}/listed").unpersist()
+    keys = _sector_rows(batch).select("run_id", "year").distinct().cache()
+    if keys.isEmpty():
+        keys.unpersist()
+        return None
+    runs = keys.select("run_id").distinct()
+    listed = spark.read.parquet(f"{state}/listed").join(runs, "run_id", "left_semi")
+    rows = build(listed_tables(spark, source, listed, runs)).join(keys, ["run_id", "year"], "left_semi")
+    if table_exists(spark, f"{table}_versions"):
+        kept = (_latest_rows(spark, table, before=epoch).join(runs, "run_id", "left_semi")
+                .join(keys, ["run_id", "year"], "left_anti"))
+        rows = rows.unionByName(kept)
+    version = f"{table}/epoch={epoch}"
+    rows.write.mode("overwrite").parquet(version)
+    runs.withColumn("epoch", F.lit(epoch).cast("bigint")).write.mode("append").parquet(f"{table}_versions")
+    keys.unpersist()
+    return spark.read.parquet(version)
 
 
 def net_emissions_stream(spark: SparkSession, source,
                          files_per_batch: int | None = None) -> DataFrame:
     """Keep each run's annual and cumulative net emissions current as files are listed.
 
-    The listed files are stored per run; a batch that lists sector files
-    recomputes those runs' series from everything listed so far and
-    overwrites only their partitions of the output table, so a late or
+    Sector totals are stored per run and year. A batch that lists sector files
+    reads the cells of the runs it touches, replaces the totals of its years, and
+    adds up these runs' series again from the stored totals, so a late or
     rewritten file for an earlier year also updates the later running totals.
     """
     source = folder_of(source)
     def handle(batch: DataFrame, epoch: int, state: str) -> None:
-        merge_new_files(batch, f"{state}/listed").unpersist()
-        touched = _sector_rows(batch).select("run_id").distinct()
-        if touched.isEmpty():
-            return
-        listed = spark.read.parquet(f"{state}/listed").join(touched, "run_id", "left_semi")
-        t = listed_tables(spark, source, listed)
-        _overwrite_runs(emissions.net(t), f"{state}/net_emissions")
-
-    state = run_listing_job(spark, "net_emissions_stream", source, handle, files_per_batch)
+        totals = _replace_years(batch, epoch, state, source, f"{state}/sector_totals", emissions.totals)
+        if totals is not None:
+            (emissions.net_of(totals).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("run_id").parquet(f"{state}/net_emissions"))
+
+    state = run_listing_job(spark, "net_emission_years", source, handle, files_per_batch)
     out = f"{state}/net_emissions"
     if not table_exists(spark, out):
         return spark.createDataFrame([], "run_id bigint, year int, net_mt double, cum_mt double")
     return spark.read.parquet(out).select(F.col("run_id").cast("bigint"), "year", "net_mt", "cum_mt")
 
 
-FACT_COLUMNS = ["run_id", "year", "sector", "land_use", "land_category", "land_use_category",
-                "irrigation", "source", "gas", "mt"]
-
-
-def _versioned_facts(spark: SparkSession, state: str, before: int | None = None) -> DataFrame:
-    """Each run's facts in its latest version, or in the latest one before a batch."""
-    versions = spark.read.parquet(f"{state}/versions")
-    if before is not None:
-        versions = versions.filter(F.col("epoch") < before)
-    latest = versions.groupBy("run_id").agg(F.max("epoch").alias("epoch"))
-    facts = spark.read.parquet(f"{state}/emission_facts").withColumn("epoch", F.col("epoch").cast("bigint"))
-    return facts.join(latest, ["run_id", "epoch"], "left_semi").select(*FACT_COLUMNS)
-
-
 def emission_facts_upsert(spark: SparkSession, source,
                           files_per_batch: int | None = None) -> DataFrame:
-    """Maintain the emission fact table incrementally, replacing rewritten run-years.
-
-    A batch that lists sector files marks their (run, year) keys. Facts for
-    those keys are recomputed from the current files among everything listed
-    so far, and the run's other rows are carried over. The batch writes them as
-    a new version of the runs it touches; a last small write then makes these
-    versions count. A stop before it changes nothing, and a replayed batch
-    writes the same version again.
-    """
+    """Maintain the emission fact table incrementally, replacing rewritten run-years."""
     source = folder_of(source)
     def handle(batch: DataFrame, epoch: int, state: str) -> None:
-        merge_new_files(batch, f"{state}/listed").unpersist()
-        keys = _sector_rows(batch).select("run_id", "year").distinct().cache()
-        if keys.isEmpty():
-            keys.unpersist()
-            return
-        runs = keys.select("run_id").distinct()
-        listed = spark.read.parquet(f"{state}/listed").join(runs, "run_id", "left_semi")
-        t = listed_tables(spark, source, listed)
-        fresh = emissions.facts(t).join(keys, ["run_id", "year"], "left_semi")
-        merged = fresh.select(*FACT_COLUMNS)
-        if table_exists(spark, f"{state}/versions"):
-            kept = (_versioned_facts(spark, state, before=epoch).join(runs, "run_id", "left_semi")
-                    .join(keys, ["run_id", "year"], "left_anti"))
-            merged = merged.unionByName(kept)
-        merged.write.mode("overwrite").parquet(f"{state}/emission_facts/epoch={epoch}")
-        runs.withColumn("epoch", F.lit(epoch).cast("bigint")).write.mode("append").parquet(f"{state}/versions")
-        keys.unpersist()
+        _replace_years(batch, epoch, state, source, f"{state}/emission_facts", emissions.facts)
 
-    state = run_listing_job(spark, "emission_facts_upsert", source, handle, files_per_batch)
-    if not table_exists(spark, f"{state}/versions"):
+    state = run_listing_job(spark, "emission_fact_years", source, handle, files_per_batch)
+    if not table_exists(spark, f"{state}/emission_facts_versions"):
         return emissions.facts(listed_tables(
             spark, source, spark.read.parquet(f"{source}/run_files.parquet").limit(0)))
-    return _versioned_facts(spark, state)
+    return _latest_rows(spark, f"{state}/emission_facts")

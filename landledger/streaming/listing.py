@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from landledger import config
 from landledger.session import job_folder
 from landledger.sources.tables import Tables
 
@@ -88,6 +89,17 @@ def run_listing_job(spark: SparkSession, job: str, folder: str,
     return state
 
 
-def listed_tables(spark: SparkSession, folder: str, listed: DataFrame) -> Tables:
-    """Input tables where the listing is what has been listed so far."""
-    return Tables(spark, folder, frames={"run_files": listed})
+def listed_tables(spark: SparkSession, folder: str, listed: DataFrame, runs: DataFrame | None = None) -> Tables:
+    """Input tables where the listing is what has been listed so far.
+
+    With ``runs`` (run_id, distinct) only these runs' cells are read: the range of
+    their ids reaches the scan, and a join drops other runs in between.
+    """
+    t = Tables(spark, folder, frames={"run_files": listed})
+    if runs is None:
+        return t
+    low, high, count = runs.agg(F.min("run_id"), F.max("run_id"), F.count("*")).first()
+    few = count * 16 <= config.MAX_BROADCAST_SELECTION_BYTES
+    cells = t.matrix_cells.filter(F.col("run_id").between(low, high)).join(
+        F.broadcast(runs) if few else runs, "run_id", "left_semi")
+    return Tables(spark, folder, frames={"run_files": listed, "matrix_cells": cells})

@@ -72,6 +72,21 @@ def test_rewriting_one_run_keeps_others(spark, tmp_path):
     assert _read_run(out, 2).splitlines() == ["year,a,\"c,d\"", "2011,3.0,", "2012,,"]
 
 
+def test_emptied_reports_replace_old_ones(spark, tmp_path):
+    rows = spark.createDataFrame([(1, 2011, "a", 1.0), (2, 2011, "a", 3.0), (3, 2011, "a", 4.0)],
+                                 "run_id long, year int, k string, v double")
+    runs = spark.createDataFrame([(1,), (2,)], "run_id long")
+    wide, long = str(tmp_path / "wide"), str(tmp_path / "long")
+    for df in (rows, rows.filter("run_id = 1")):
+        sink.write_wide_csv(df, wide, ["year"], "k", "v", runs=runs)
+        sink.write_long_csv(df, long, ["year", "v"], ["year"], runs)
+    assert [_read_run(wide, x).splitlines() for x in (1, 2, 3)] == [["year,a", "2011,1.0"], ["year"], ["year,a", "2011,4.0"]]
+    assert [_read_run(long, x).splitlines() for x in (1, 2, 3)] == [["year,v", "2011,1.0"], ["year,v"], ["year,v", "2011,4.0"]]
+    nested = str(tmp_path / "nested")
+    sink.write_nested_json(spark.createDataFrame([], "run_id long, source string, data array<string>"), nested, runs)
+    assert json.loads(_read_run(nested, 2)) == []
+
+
 def test_wide_report_refuses_repeated_keys(spark, tmp_path):
     import pytest
     df = spark.createDataFrame([(1, 2011, "a", 1.0), (1, 2011, "a", 2.0)],

@@ -14,6 +14,7 @@ import pytest
 from landledger.plans import catalog, emissions
 from landledger.sources.tables import TABLES
 from landledger.streaming import jobs
+from landledger.streaming.listing import listed_tables
 from tests.helpers import assert_same_rows, spark_rows
 
 PARTS = 5
@@ -51,3 +52,14 @@ def test_stream_matches_batch_across_restarts(spark, odd, tmp_path, job, batch):
     assert_same_rows(spark_rows(resumed), want)
     again = job(spark, dst, files_per_batch=1)
     assert_same_rows(spark_rows(again), want)
+
+
+def test_batch_reads_only_the_cells_of_its_runs(spark, odd):
+    listing = spark.read.parquet(f"{odd}/run_files.parquet")
+    cells = spark.read.parquet(f"{odd}/matrix_cells.parquet")
+    ids = sorted(r.run_id for r in cells.select("run_id").distinct().collect())
+    chosen = [ids[0], ids[2]]
+    runs = listing.select("run_id").where(listing["run_id"].isin(chosen)).distinct()
+    read = listed_tables(spark, odd, listing, runs).matrix_cells
+    assert read.count() == cells.where(cells["run_id"].isin(chosen)).count() > 0
+    assert "GreaterThanOrEqual(run_id" in read._jdf.queryExecution().executedPlan().toString()
