@@ -151,14 +151,15 @@ def _shared_counts(rows: DataFrame) -> DataFrame:
 
 def _may_link(docs: DataFrame, sets: DataFrame, size: int, spared: int) -> DataFrame:
     """One document of each node that step 2 can't rule out: doc_id. ``spared``: 100 less the percentage."""
-    part = spared + MORE_PERCENT
+    part = min(spared + MORE_PERCENT, 100)
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = _first_grams(docs, size, part).repartition(parts, "key").sortWithinPartitions("key")
     counts = _shared_counts(rows).groupBy("node").agg(F.sum("shared").alias("shared"), F.sum("batches").alias("batches"))
     nodes = sets.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"))
-    # Of so many shingles a linked set can lack no more than ``spared`` percent of all.
-    needed = F.floor(F.col("n") * part / 100) + 1 - F.floor(F.col("n") * spared / 100)
-    return nodes.join(counts, "node").where(F.col("shared") >= F.col("batches") * F.least("n", needed)).select("doc_id")
+    # Of so many shingles a linked set can lack no more than ``spared`` percent of all. One less is asked for,
+    # as shingles that only the linked set has can push a common one out of its own first ones.
+    needed = F.floor(F.col("n") * part / 100) - F.floor(F.col("n") * spared / 100)
+    return nodes.join(counts, "node").where(F.col("shared") >= F.col("batches") * F.greatest(F.lit(1), needed)).select("doc_id")
 
 
 def _place(doc_id: Column) -> Column:

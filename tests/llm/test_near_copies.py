@@ -50,6 +50,16 @@ def test_groups_equal_all_pairs(spark, monkeypatch, tile):
     assert [found[k] for k in range(len(texts))] == brute(texts)
 
 
+def test_short_texts_link_with_a_longer_copy(spark):
+    r = random.Random(4)
+    texts = []
+    for _ in range(200):
+        words = sentence(r, 9)
+        texts += [" ".join(words[:8]), " ".join(words)]  # 4 of 5 shingles in common
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_join.similar_groups(documents(spark, texts)).collect()}
+    assert [found[k] for k in range(len(texts))] == brute(texts)
+
+
 def test_one_of_each_group_stays(spark):
     texts = near_copies(2)
     docs = documents(spark, texts + [None, None, ""])
