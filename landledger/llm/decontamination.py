@@ -5,16 +5,20 @@ of words that benchmark items also use. Every suffix of every item is looked up
 in it by binary search for its first ``window`` words. Neighbouring finds on the
 same alignment add up to the longest verbatim match and its place.
 
-Benchmarks are small beside a corpus, but not assumed to be: they are taken in
-blocks of at most ``BLOCK_CHARS`` characters, one pass over a batch for each.
+Benchmarks are small beside a corpus, but not assumed to be: tasks prepare them in
+blocks of about ``BLOCK_CHARS`` characters. Spark keeps the blocks on disk, and a
+batch is passed over once for each, so memory holds two of them at most.
 """
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from landledger.llm.text_arrays import byte_classes, text_pieces, words
@@ -23,6 +27,8 @@ from landledger.llm.text_arrays import byte_classes, text_pieces, words
 WORD_SEPARATORS = "".join(chr(c) for c in range(128) if not chr(c).isalnum())
 WINDOW = 10
 BLOCK_CHARS = 20_000_000
+#: So many windows of a block are looked up at once.
+LOOKUP_ROWS = 200_000
 
 _MATCH = pa.struct([("n_words", pa.int64()), ("n_hit", pa.int64()), ("items", pa.list_(pa.string())),
                     ("longest", pa.int64()), ("longest_at", pa.int64()), ("longest_item", pa.string())])
@@ -32,35 +38,55 @@ MATCH_TYPE = ("struct<n_words: bigint, n_hit: bigint, items: array<string>, "
 
 @dataclass
 class ItemBlock:
-    """Benchmark items as word numbers, and a row for each suffix that holds a window."""
+    """Benchmark items as word numbers, one after another, and the place, width and item of each window."""
 
     vocabulary: np.ndarray
     ids: list[str | None]
-    queries: np.ndarray
+    numbers: np.ndarray
+    place: np.ndarray
     width: np.ndarray
     item: np.ndarray
-    start: np.ndarray
 
 
-def item_block(items: list[tuple[str | None, str | None]], window: int) -> ItemBlock | None:
-    """Numbers the words of the given (id, text) items; None if they have no words."""
+def item_block(ids: list[str | None], texts: pa.Array, window: int) -> ItemBlock | None:
+    """Numbers the words of the given items; None if they have no words."""
     classes = byte_classes(WORD_SEPARATORS)
-    hashes = []
-    for _, data, offsets in text_pieces(pa.array([text for _, text in items], pa.string())):
+    hashes, lengths = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for _, data, offsets in text_pieces(texts):
         found, first = words(data, offsets, classes)
-        hashes += [found[a:b] for a, b in zip(first[:-1], first[1:])]
-    if not sum(map(len, hashes)):
+        hashes.append(found)
+        lengths.append(np.diff(first))
+    found, length = np.concatenate(hashes), np.concatenate(lengths)
+    if not len(found):
         return None
-    vocabulary = np.unique(np.concatenate(hashes))
-    rows, width, item, start = [], [], [], []
-    for k, found in enumerate(hashes):
-        w = min(window, len(found))
-        for at in range(len(found) - w + 1 if w else 0):
-            rows.append(np.pad(np.searchsorted(vocabulary, found[at:at + w]) + 1, (0, window - w)))
-            width.append(w)
-            item.append(k)
-            start.append(at)
-    return ItemBlock(vocabulary, [i for i, _ in items], np.array(rows), np.array(width), np.array(item), np.array(start))
+    vocabulary, numbers = np.unique(found, return_inverse=True)
+    width = np.minimum(length, window)
+    windows = np.where(length > 0, length - width + 1, 0)
+    item = np.repeat(np.arange(len(length)), windows)
+    place = np.arange(len(item)) + np.repeat(np.cumsum(length) - length - np.cumsum(windows) + windows, windows)
+    numbers = np.append(numbers + 1, np.zeros(window, np.int64))
+    return ItemBlock(vocabulary, ids, *(x.astype(np.int32) for x in (numbers, place, width[item], item)))
+
+
+def item_blocks(spark: SparkSession, benchmark: DataFrame, window: int, block_chars: int) -> list[Broadcast]:
+    """The benchmark's distinct items in blocks. Tasks build them; the driver hands on one at a time."""
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if rows := list(batches):
+            items = pa.Table.from_batches(rows).combine_chunks()
+            if block := item_block(items["item_id"].to_pylist(), pa.concat_arrays(items["text"].chunks), window):
+                yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(block)], pa.binary())], ["block"])
+
+    chars = benchmark.agg(F.sum(F.length("text"))).first()[0] or 0
+    items = benchmark.select(F.col("item_id").cast("string"), "text").distinct().repartition(int(chars // block_chars) + 1)
+    built = items.sortWithinPartitions("item_id", "text").mapInArrow(build, "block binary")
+    return [spark.sparkContext.broadcast(pickle.loads(row["block"])) for row in built.toLocalIterator()]
+
+
+def loaded(blocks: list[Broadcast]) -> Iterator[ItemBlock]:
+    """Reads one block after another from disk; ``value`` would keep them all in memory."""
+    for block in blocks:
+        path = getattr(block, "_path", None)  # not set where Spark encrypts its files
+        yield block.load_from_path(path) if path else block.value
 
 
 def _suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
@@ -95,7 +121,7 @@ def find_windows(found: np.ndarray, first: np.ndarray, block: ItemBlock) -> tupl
     """All occurrences of the block's windows: word positions in the shard, and query rows."""
     at = np.minimum(np.searchsorted(block.vocabulary, found), len(block.vocabulary) - 1)
     numbers = np.where(block.vocabulary[at] == found, at + 1, 0)
-    depth, shortest = block.queries.shape[1], int(block.width.min())
+    depth, shortest = int(block.width.max()), int(block.width.min())
     known = np.append(numbers != 0, False)
     starts = np.flatnonzero(known[:-1] & np.insert(~known[:-1], 0, True)[:-1] | np.isin(np.arange(len(numbers)), first) & known[:-1])
     gaps = np.append(np.flatnonzero(~known), len(numbers))
@@ -111,14 +137,20 @@ def find_windows(found: np.ndarray, first: np.ndarray, block: ItemBlock) -> tupl
     text = np.append(text, np.zeros(depth, text.dtype))
     order = _suffix_array(text, depth)
     order = order[order < len(place)]
-    low = _bound(text, order, block.queries, block.width, after=False)
-    count = _bound(text, order, block.queries, block.width, after=True) - low
-    query = np.repeat(np.arange(len(count)), count)
-    within = np.arange(len(query)) - np.repeat(np.cumsum(count) - count, count)
-    return place[order[low[query] + within]], query
-
-
-def _shard_matches(found: np.ndarray, first: np.ndarray, blocks: list[ItemBlock]) -> list[dict]:
+    places, rows = [], []
+    for begin in range(0, len(block.place), LOOKUP_ROWS):
+        width = block.width[begin:begin + LOOKUP_ROWS]
+        queries = block.numbers[block.place[begin:begin + LOOKUP_ROWS, None] + np.arange(depth)]
+        low = _bound(text, order, queries, width, after=False)
+        count = _bound(text, order, queries, width, after=True) - low
+        query = np.repeat(np.arange(len(count)), count)
+        within = np.arange(len(query)) - np.repeat(np.cumsum(count) - count, count)
+        places.append(place[order[low[query] + within]])
+        rows.append(query + begin)
+    return np.concatenate(places), np.concatenate(rows)
+
+
+def _shard_matches(found: np.ndarray, first: np.ndarray, blocks: Iterable[ItemBlock]) -> list[dict]:
     texts = len(first) - 1
     cover = np.zeros(len(found) + 1, np.int64)
     items: list[set] = [set() for _ in range(texts)]
@@ -130,7 +162,7 @@ def _shard_matches(found: np.ndarray, first: np.ndarray, blocks: list[ItemBlock]
         width, item = block.width[query], block.item[query]
         np.add.at(cover, at, 1)
         np.add.at(cover, at + width, -1)
-        shift = at - block.start[query]
+        shift = at - block.place[query]
         order = np.lexsort((at, shift, item))
         at, item, shift, width = at[order], item[order], shift[order], width[order]
         text = np.searchsorted(first, at, "right") - 1
@@ -159,22 +191,13 @@ def matches(spark: SparkSession, benchmark: DataFrame, window: int = WINDOW, blo
     words and null texts match nothing. An item without an id still marks words as
     hit. Repeated items count once. An empty benchmark gives no hits.
     """
-    column = F.col("text")
-    size = F.coalesce(F.length(column), F.lit(0))
-    chars = benchmark.agg(F.sum(size)).first()[0] or 0
-    count = int(chars // block_chars) + 1
-    blocks = []
-    for k in range(count):
-        rows = benchmark.where(F.pmod(F.xxhash64(column), F.lit(count)) == k)
-        items = rows.select(F.col("item_id").cast("string"), column).distinct().collect()
-        if block := item_block([tuple(x) for x in items], window):
-            blocks.append(spark.sparkContext.broadcast(block))
+    blocks = item_blocks(spark, benchmark, window, block_chars)
 
     def match(texts: pa.Array) -> pa.Array:
         classes = byte_classes(WORD_SEPARATORS)
         out: list[dict] = []
         for _, data, offsets in text_pieces(texts):
-            out += _shard_matches(*words(data, offsets, classes), [x.value for x in blocks])
+            out += _shard_matches(*words(data, offsets, classes), loaded(blocks))
         return pa.array(out, _MATCH)
 
     return F.arrow_udf(match, MATCH_TYPE)

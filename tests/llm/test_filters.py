@@ -1,3 +1,4 @@
+import gc
 import random
 import re
 
@@ -38,6 +39,18 @@ def test_benchmark_matches_equal_brute_force(spark, monkeypatch):
     assert (row.longest, row.longest_at, row.longest_item) == (30, 0, "1")
 
 
+def test_tasks_hold_one_benchmark_block_at_a_time(spark):
+    r = random.Random(8)
+    benchmark = spark.createDataFrame([(k, " ".join(sentence(r, 30))) for k in range(20)], "item_id long, text string")
+    blocks = decontamination.item_blocks(spark, benchmark, 10, 300)
+
+    def held(_):
+        return [sum(type(x).__name__ == "ItemBlock" for x in gc.get_objects()) for _ in decontamination.loaded(blocks)]
+
+    counts = spark.sparkContext.parallelize([0], 1).map(held).first()
+    assert len(counts) > 2 and max(counts) <= 2
+
+
 def test_clean_documents_keep_all_columns(spark):
     docs = documents(spark, ["one two three four five six seven eight nine ten eleven", "clean", None])
     benchmark = spark.createDataFrame([(1, "two three four five six seven eight nine ten eleven")], "item_id long, text string")
