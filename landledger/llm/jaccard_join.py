@@ -286,14 +286,8 @@ def _links(tiles: DataFrame, percent: int) -> DataFrame:
     return tiles.mapInArrow(run, "a long, b long")
 
 
-def similar_groups(docs: DataFrame, percent: int = PERCENT, size: int = SHINGLE_WORDS) -> DataFrame:
-    """The group of every row of ``docs`` (doc_id, text): doc_id, n_shingles, component_id.
-
-    ``component_id`` is the smallest doc_id that links lead to. A-Z count as lower
-    case; words are parted by white space. A text with fewer than ``size`` words is
-    one shingle; null and blank texts have none, link with nothing, and are groups
-    of their own. Repeated rows are copies of each other.
-    """
+def _members(docs: DataFrame, percent: int, size: int) -> DataFrame:
+    """doc_id, n, node and group of every row of ``docs``; node and group are null for texts without words."""
     spark = docs.sparkSession
     work_root(spark)
     spared = 100 - percent
@@ -324,19 +318,46 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT, size: int = SHINGLE_
     links = _links(tiles.repartition(parts, "tile").sortWithinPartitions("tile"), percent)
     groups = components(links)
 
-    member = sets.join(groups, sets["node"] == groups["node"], "left").select("doc_id", "n", F.coalesce("component", sets["node"]).alias("group"))
+    return sets.join(groups, sets["node"] == groups["node"], "left").select(
+        "doc_id", "n", sets["node"], F.coalesce("component", sets["node"]).alias("group"))
+
+
+def similar_groups(docs: DataFrame, percent: int = PERCENT, size: int = SHINGLE_WORDS) -> DataFrame:
+    """The group of every row of ``docs`` (doc_id, text): doc_id, n_shingles, component_id.
+
+    ``component_id`` is the smallest doc_id that links lead to. A-Z count as lower
+    case; words are parted by white space. A text with fewer than ``size`` words is
+    one shingle; null and blank texts have none, link with nothing, and are groups
+    of their own. Repeated rows are copies of each other.
+    """
+    member = _members(docs, percent, size)
     smallest = member.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("component_id"))
     return member.join(smallest, "group", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def without_near_copies(docs: DataFrame) -> DataFrame:
-    """One document of each group, that with the smallest doc_id, with all its columns.
+    """One row of each group, one with the smallest doc_id, with all its columns.
 
-    Of repeated rows with that id one stays. Documents without an id stay.
+    Rows that share an id are told apart by their texts. Rows without an id stay.
     """
-    groups = similar_groups(docs).where("component_id < doc_id").select("doc_id").distinct()
-    return docs.join(groups, "doc_id", "left_anti").select(*docs.columns)
+    def nodes(texts: pa.Array) -> pa.Array:
+        return pa.array([_node(g) if len(g) else None for g in shingle_sets(texts, SHINGLE_WORDS)], pa.int64())
+
+    member = _members(docs, PERCENT, SHINGLE_WORDS).where("doc_id is not null")
+    own = F.struct("doc_id", "node")
+    first = member.where("group is not null").groupBy("group").agg(F.min(own).alias("first"))
+    ids = member.join(first, "group", "left").groupBy("doc_id").agg(
+        F.count("*").alias("times"), F.max(F.coalesce(own > F.col("first"), F.lit(False))).alias("copy"))
+    ids = ids.where("copy or times > 1").checkpoint()
+    kept = docs.join(ids, "doc_id", "left_anti").select(*docs.columns)
+    repeated = ids.where("times > 1")
+    if repeated.isEmpty():
+        return kept
+    rows = docs.join(repeated, "doc_id", "left_semi").select(
+        "doc_id", F.arrow_udf(nodes, "long")("text").alias("node"), F.struct(*docs.columns).alias("row"))
+    one = rows.join(first.select("first.*"), ["doc_id", "node"], "left_semi").dropDuplicates(["doc_id", "node"])
+    return kept.union(rows.where("node is null").select("row.*")).union(one.select("row.*"))
 
 
 def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

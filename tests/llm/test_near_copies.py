@@ -68,6 +68,18 @@ def test_one_of_each_group_stays(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted({g for _, g in brute(texts + [None, None, ""])})
 
 
+def test_rows_with_the_same_id_are_told_apart(spark):
+    r = random.Random(5)
+    first, second, third = (" ".join(sentence(r, 30)) for _ in range(3))
+    rows = [(1, first), (2, first + " end"), (2, second), (3, third), (3, third), (3, third + " end"), (4, third), (5, None), (5, ""), (5, first), (None, first)]
+    docs = spark.createDataFrame([(k, text, "en") for k, text in rows], "doc_id long, text string, node string")
+    kept = jaccard_join.without_near_copies(docs)
+    assert kept.columns == docs.columns
+    found = [(r.doc_id, r.text) for r in kept.collect()]
+    assert len(found) == 6 and sum(k == 3 for k, _ in found) == 1
+    assert {x for x in found if x[0] != 3} == {(1, first), (2, second), (5, None), (5, ""), (None, first)}
+
+
 def test_empty_table(spark):
     assert jaccard_join.similar_groups(documents(spark, [])).count() == 0
 
