@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from landledger.llm.labels import Fold, labelled_sample
-from landledger.llm.text_arrays import span_hashes, text_pieces
+from landledger.llm.text_arrays import PIECE_BYTES, span_hashes, text_pieces
 
 PASSAGE_BYTES = 512
 #: The model is fitted on at most so many labelled documents, picked by a hash of their id.
@@ -32,7 +32,18 @@ for _number, _kind in enumerate(BYTE_KINDS):
 
 
 def passages(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Features of all passages of the texts, and each text's first passage. A text has at least one."""
+    """Features of all passages of the texts, and each text's first passage. A text has at least one.
+
+    A long text that comes alone is read in stretches, so its features take little room.
+    """
+    if len(offsets) == 2 and len(data) > PIECE_BYTES:
+        stretches = [data[k:k + PIECE_BYTES] for k in range(0, len(data), PIECE_BYTES)]
+        features = np.concatenate([_features(x, np.array([0, len(x)]), np.array([len(data)]))[0] for x in stretches])
+        return features, np.array([0, len(features)])
+    return _features(data, offsets, np.diff(offsets))
+
+
+def _features(data: np.ndarray, offsets: np.ndarray, text_sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     sizes = np.diff(offsets)
     counts = np.maximum(1, -(-sizes // PASSAGE_BYTES))
     first = np.append(0, np.cumsum(counts))
@@ -43,17 +54,16 @@ def passages(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     shares = np.bincount(passage * width + kind, minlength=total * width).reshape(total, width).astype(np.float64)
     length = np.maximum(1, shares.sum(1))
     blank = (kind == 3) | (kind == 4)
-    starts = ~blank & np.append(True, blank[:-1])[:len(data)]
-    twice = np.append(False, data[1:] == data[:-1])[:len(data)]
+    starts = ~blank & (np.append(True, blank[:-1])[:len(data)] | (within == 0))
+    twice = np.append(False, data[1:] == data[:-1])[:len(data)] & (within > 0)
     begins = np.flatnonzero(starts)
-    spaces = np.append(np.flatnonzero(blank), len(data))
-    hashes = span_hashes(data, begins, spaces[np.searchsorted(spaces, begins)])
-    same = begins[1:][hashes[1:] == hashes[:-1]]
-    after = np.append(0, kind[:-1])[:len(data)]
+    ends = np.union1d(np.flatnonzero(blank), offsets[1:])
+    hashes, text = span_hashes(data, begins, ends[np.searchsorted(ends, begins, "right")]), np.searchsorted(offsets, begins, "right")
+    same = begins[1:][(hashes[1:] == hashes[:-1]) & (text[1:] == text[:-1])]
+    after = np.append(0, kind[:-1])[:len(data)] * (within > 0)
     more = [np.bincount(passage[x], minlength=total) for x in (begins, twice, (kind != after) & ~blank & (after != 3), same)]
-    texts = np.repeat(np.log1p(sizes), counts)
     shares /= length[:, None]
-    extra = [*(x / length for x in more[:3]), more[3] / np.maximum(1, more[0]), np.log1p(length), texts]
+    extra = [*(x / length for x in more[:3]), more[3] / np.maximum(1, more[0]), np.log1p(length), np.repeat(np.log1p(text_sizes), counts)]
     return np.column_stack([shares, *extra]).astype(np.float32), first
 
 
@@ -159,7 +169,10 @@ def scorer(model: AttentionModel | None):
 
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that the classifier doesn't reject, with all their columns."""
+    """The documents that the classifier doesn't reject, with all their columns.
+
+    A null text counts as empty. Every row is judged by its text alone, so repeated rows stay or go together.
+    """
     return docs.where(scorer(train(docs, labels))(docs["text"]) >= THRESHOLD)
 
 

@@ -18,8 +18,8 @@ import zlib
 import numpy as np
 
 BLOCK_IDS = 1024
-_MAGIC = b"IDS1"
-_SLOTS = 1024
+_MAGIC, _TWO_PARTS = b"IDS1", b"IDS2"
+_SLOTS = 256
 _TOTAL_BITS = 24
 _ORDER0_BITS = 20
 _TOTAL, _ORDER0 = 1 << _TOTAL_BITS, 1 << _ORDER0_BITS
@@ -27,43 +27,42 @@ _WIDTH, _LOW, _UNIT = 56, 32, 24  # the interval has 33 to 56 bits; 24 leave at
 
 
 class _Predictor:
-    """The state of all blocks' predictions: an id and how sure it is, per context."""
+    """The state of all blocks' predictions: per context an id, and from 1 to 3 how sure it is (0: none yet)."""
 
     def __init__(self, blocks: int):
-        self._row = np.arange(blocks) * _SLOTS
-        self._one, self._two = np.zeros(blocks * _SLOTS, np.uint32), np.zeros(blocks * _SLOTS, np.uint32)
-        start = np.array([0.1, 0.4, 0.6, 0.8]) * 65536
-        self._holds = [np.tile(start, blocks).astype(np.int64) for _ in range(2)]
-        self._base = np.arange(blocks) * 4
-        self._last = np.zeros(blocks, np.int64)
-        self._before = np.zeros(blocks, np.int64)
+        self._row, self._base = np.arange(blocks) * _SLOTS, np.arange(blocks) * 4
+        self._tables = [np.zeros(blocks * _SLOTS, np.int32) for _ in range(2)]
+        start = (np.array([0, 0.1, 0.5, 0.8]) * 65536).astype(np.int64)
+        self._holds = [np.tile(start, blocks) for _ in range(2)]
+        self._last = self._before = np.zeros(blocks, np.int64)
 
     def predict(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """The ids after two and one known ids (-1: none), and their shares of the interval."""
-        self._at = (self._row + ((self._last * 40503 + self._before * 30011) >> 4) % _SLOTS, self._row + self._last % _SLOTS)
-        self._seen = tuple(table[at].astype(np.int64) for table, at in zip((self._two, self._one), self._at))
-        self._sure = tuple(self._base + (x & 3) for x in self._seen)
-        self._ids = two, one = tuple((x >> 2) - 1 for x in self._seen)
+        last = self._last
+        self._at = (self._row + ((last * 40503 + self._before * 30011) >> 4 & (_SLOTS - 1)), self._row + (last & (_SLOTS - 1)))
+        self._seen = [table[at] for table, at in zip(self._tables, self._at)]
+        self._sure = [seen & 3 for seen in self._seen]
+        self._slots = [self._base + sure for sure in self._sure]
+        self._rates = [holds[slots] for holds, slots in zip(self._holds, self._slots)]
+        self._ids = two, one = [(seen >> 2) - 1 for seen in self._seen]
         room = _TOTAL - _ORDER0
-        share = np.where(two >= 0, (self._holds[0][self._sure[0]] * room) >> 16, 0)
-        other = np.where((one >= 0) & (one != two), (self._holds[1][self._sure[1]] * (room - share)) >> 16, 0)
-        return two, one, share, other
+        share = (self._rates[0] * room) >> 16
+        return two, one, share, ((self._rates[1] * (room - share)) >> 16) * (one != two)
 
     def learn(self, ids: np.ndarray) -> None:
-        for k, table in enumerate((self._two, self._one)):
-            seen, sure, held = self._seen[k], self._seen[k] & 3, self._ids[k] == ids
-            rate = self._holds[k][self._sure[k]]
-            self._holds[k][self._sure[k]] = np.where(seen > 0, rate + ((held * 65000 - rate) >> 5), rate)
-            table[self._at[k]] = np.where(held, seen + (sure < 3), np.where(sure > 0, seen - 1, (ids + 1) << 2))
-        self._before, self._last = self._last, ids
+        new = ((ids + 1) << 2) + 1
+        for table, at, seen, sure, holds, slots, rates, guess in zip(
+                self._tables, self._at, self._seen, self._sure, self._holds, self._slots, self._rates, self._ids):
+            held = guess == ids
+            holds[slots] = rates + ((held * 65000 - rates) >> 5)
+            table[at] = np.where(held, seen + (sure < 3), np.where(sure > 1, seen - 1, new))
+        self._before, self._last = self._last, ids.astype(np.int64)
 
 
 def _frequencies(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The ids that occur, and whole shares of 2^20 for them, each at least 1."""
     symbols, counts = np.unique(ids, return_counts=True)
-    if len(symbols) > _ORDER0 // 2:
-        raise ValueError(f"more than {_ORDER0 // 2} different ids in a segment")
-    shares = 1 + counts * (_ORDER0 - len(symbols)) // max(1, len(ids))
+    shares = 1 + counts * max(0, _ORDER0 - len(symbols)) // max(1, len(ids))
     if len(shares):
         shares[shares.argmax()] += _ORDER0 - shares.sum()
     return symbols.astype(np.int64), shares
@@ -80,11 +79,15 @@ def encode(ids: np.ndarray) -> bytes:
     count = len(ids)
     blocks = -(-count // BLOCK_IDS)
     symbols, shares = _frequencies(ids)
+    if len(symbols) > _ORDER0 // 2:  # too many to give each a share: two parts with frequencies of their own
+        half = blocks // 2 * BLOCK_IDS
+        first = encode(ids[:half])
+        return _TWO_PARTS + struct.pack("<QQ", len(first), half) + first + encode(ids[half:])
     begins = np.cumsum(shares) - shares
-    table = np.zeros(blocks * BLOCK_IDS, np.int64)
+    table = np.full(blocks * BLOCK_IDS, symbols[0] if count else 0, np.int32)
     table[:count] = ids
     table = np.ascontiguousarray(table.reshape(blocks, BLOCK_IDS).T)
-    number = np.searchsorted(symbols, table) if len(symbols) else table
+    number = np.searchsorted(symbols, table).astype(np.int32)
     low, size = np.zeros(blocks, np.uint64), np.full(blocks, (1 << _WIDTH) - 1, np.uint64)
     out, used = np.zeros((blocks, BLOCK_IDS + 4), np.uint32), np.zeros(blocks, np.int64)
     predictor = _Predictor(blocks)
@@ -96,13 +99,14 @@ def encode(ids: np.ndarray) -> bytes:
 
     for n, active in _steps(count):
         two, one, share, other = predictor.predict()
-        x, which = table[n], np.minimum(number[n], len(symbols) - 1)
-        rest = _TOTAL - share - other
-        first = share + other + ((begins[which] * rest) >> _ORDER0_BITS)
-        last = share + other + (((begins[which] + shares[which]) * rest) >> _ORDER0_BITS)
+        x = table[n]
+        which, known = number[n], share + other
+        rest, begin = _TOTAL - known, begins[which]
+        first = known + ((begin * rest) >> _ORDER0_BITS)
+        last = known + (((begin + shares[which]) * rest) >> _ORDER0_BITS)
         by_two, by_one = (x == two) & (share > 0), (x == one) & (other > 0)
         first = np.where(by_two, 0, np.where(by_one, share, first))
-        last = np.where(by_two, share, np.where(by_one, share + other, last))
+        last = np.where(by_two, share, np.where(by_one, known, last))
         unit = size >> np.uint64(_TOTAL_BITS)
         if active < blocks:
             first[active:], last[active:], unit[active:] = 0, 1, size[active:]
@@ -131,8 +135,14 @@ def encode(ids: np.ndarray) -> bytes:
     return _MAGIC + struct.pack("<QII", count, len(symbols), len(head)) + head + body
 
 
-def decode(segment: bytes) -> np.ndarray:
-    """The ids of a segment; ValueError if a block doesn't match its checksum."""
+def decode(segment: bytes, block: int | None = None) -> np.ndarray:
+    """The ids of a segment, or of one of its blocks; ValueError if a block that is read doesn't match its checksum."""
+    if segment[:4] == _TWO_PARTS:
+        size, half = struct.unpack_from("<QQ", segment, 4)
+        first, second = segment[20:20 + size], segment[20 + size:]
+        if block is None:
+            return np.concatenate([decode(first), decode(second)])
+        return decode(first, block) if block * BLOCK_IDS < half else decode(second, block - half // BLOCK_IDS)
     if segment[:4] != _MAGIC:
         raise ValueError("not a segment of token ids")
     count, kinds, size_of_head = struct.unpack_from("<QII", segment, 4)
@@ -140,11 +150,13 @@ def decode(segment: bytes) -> np.ndarray:
     head = np.frombuffer(zlib.decompress(segment[20:body]), "<u4").astype(np.int64)
     blocks = -(-count // BLOCK_IDS)
     symbols, shares, used, sums = np.split(head, [kinds, 2 * kinds, 2 * kinds + blocks])
+    at = np.cumsum(used) - used
+    if block is not None:
+        at, sums, blocks, count = at[[block]], sums[[block]], 1, min(BLOCK_IDS, count - block * BLOCK_IDS)
     symbols, begins = np.cumsum(symbols), np.cumsum(shares) - shares
     find = np.repeat(np.arange(kinds), shares)
     units = np.frombuffer(segment, np.uint8, offset=body).reshape(-1, 3).astype(np.uint64)
     units = np.append(units[:, 0] | units[:, 1] << np.uint64(8) | units[:, 2] << np.uint64(16), np.zeros(3, np.uint64))
-    at = np.cumsum(used) - used
     code = (units[at] << np.uint64(_LOW)) | (units[at + 1] << np.uint64(8)) | (units[at + 2] >> np.uint64(16))
     spare, at = units[at + 2] & np.uint64(0xFFFF), at + 3
     size = np.full(blocks, (1 << _WIDTH) - 1, np.uint64)
@@ -178,5 +190,5 @@ def decode(segment: bytes) -> np.ndarray:
     raw = ids.tobytes()
     for k, expected in enumerate(sums):
         if zlib.crc32(raw[4 * BLOCK_IDS * k:4 * BLOCK_IDS * (k + 1)]) != expected:
-            raise ValueError(f"block {k} doesn't match its checksum")
+            raise ValueError(f"block {k if block is None else block} doesn't match its checksum")
     return ids

@@ -7,14 +7,15 @@ carry each word as a 64-bit hash. Hashes are the same in every process.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-PIECE_BYTES = 4_000_000
+#: Texts are worked on in pieces of about so many bytes, which bounds what a task holds besides them.
+PIECE_BYTES = 1 << 20
+_STRETCH = 1 << 16
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _BASE = 0xD6E8FEB86659FD93
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -27,14 +28,14 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-@lru_cache(maxsize=1)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first powers of the hash base and of its inverse modulo 2^64."""
-    up, down = (np.full(size, x, np.uint64) for x in (_BASE, _INVERSE))
-    up[0] = down[0] = 1
-    return np.multiply.accumulate(up), np.multiply.accumulate(down)
+def _powers(base: int) -> np.ndarray:
+    """The first powers of an odd number modulo 2^64."""
+    powers = np.full(_STRETCH + 1, base, np.uint64)
+    powers[0] = 1
+    return np.multiply.accumulate(powers)
 
 
+_UP, _DOWN = _powers(_BASE), _powers(_INVERSE)
 _BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * _STEP)
 
 
@@ -66,26 +67,75 @@ def byte_classes(separators: str) -> np.ndarray:
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of the bytes of each span, equal for equal spans anywhere."""
-    size = max(PIECE_BYTES + 1, 1 << int(len(data)).bit_length())
-    up, down = _powers(size)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * up[:len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts])
+    """A 64-bit hash of the bytes of each span, equal for equal spans anywhere.
+
+    Spans are in order and don't overlap. The data is read in short stretches; a span
+    that goes on after one is carried along.
+    """
+    result = np.empty(len(starts), np.uint64)
+    first, going_on, power = 0, -1, 1
+    sums = np.zeros(_STRETCH + 1, np.uint64)
+    for begin in range(0, len(data), _STRETCH):
+        part = data[begin:begin + _STRETCH]
+        stop = begin + len(part)
+        np.cumsum(_BYTE_VALUES[part] * _UP[:len(part)], out=sums[1:len(part) + 1])
+        if going_on >= 0:
+            more = int(sums[min(ends[going_on], stop) - begin]) * power
+            result[going_on] = (int(result[going_on]) + more) % (1 << 64)
+            power = power * int(_UP[len(part)]) % (1 << 64)
+            going_on = going_on if ends[going_on] > stop else -1
+        last = first + int(np.searchsorted(starts[first:], stop))
+        at = starts[first:last] - begin
+        result[first:last] = (sums[np.minimum(ends[first:last], stop) - begin] - sums[at]) * _DOWN[at]
+        if last > first and ends[last - 1] > stop:
+            going_on, power = last - 1, int(_UP[stop - starts[last - 1]])
+        first = last
+    result[first:] = 0  # empty spans at the very end
+    return mix(result)
+
+
+def stretches(data: np.ndarray, cut: Callable[[np.ndarray], int]) -> Iterator[tuple[int, int]]:
+    """Cuts data into parts of about PIECE_BYTES, each as far as ``cut`` says it may go (0: it can't be cut)."""
+    begin, size = 0, PIECE_BYTES
+    while begin + size < len(data):
+        end = cut(data[begin:begin + size])
+        if end:
+            yield begin, begin + end
+            begin, size = begin + end, PIECE_BYTES
+        else:
+            size *= 2
+    yield begin, len(data)
 
 
 def words(data: np.ndarray, offsets: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of the texts in order, and each text's first word in them."""
-    data = classes[data]
-    inside = np.zeros(len(data) + 1, bool)
-    inside[:-1] = data != 0
-    begins, stops = inside.copy(), np.zeros(len(data) + 1, bool)
-    begins[1:] &= ~inside[:-1]
-    begins[offsets] = inside[offsets]
-    stops[1:] = inside[:-1] & ~inside[1:]
-    stops[offsets[1:]] |= inside[offsets[1:] - 1] & (offsets[1:] > 0)
-    starts, ends = np.flatnonzero(begins), np.flatnonzero(stops)
-    return span_hashes(data, starts, ends), np.searchsorted(starts, offsets)
+    def after_last_separator(part: np.ndarray) -> int:
+        for end in range(len(part), 0, -4096):
+            found = np.flatnonzero(classes[part[max(0, end - 4096):end]] == 0)
+            if len(found):
+                return max(0, end - 4096) + int(found[-1]) + 1
+        return 0
+
+    hashes, firsts, count = [], [], 0
+    for begin, end in stretches(data, after_last_separator):
+        inner = offsets[np.searchsorted(offsets, begin):np.searchsorted(offsets, end)] - begin
+        found, first = _words(classes[data[begin:end]], inner)
+        hashes.append(found)
+        firsts.append(first + count)
+        count += len(found)
+    firsts.append(np.full(len(offsets) - sum(map(len, firsts)), count))
+    return np.concatenate(hashes), np.concatenate(firsts)
+
+
+def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the runs of bytes other than 0, which also end at each offset, and the first run from each on."""
+    inside = np.zeros(len(data) + 2, bool)
+    inside[1:-1] = data != 0
+    begins, stops = inside[1:] & ~inside[:-1], inside[:-1] & ~inside[1:]
+    begins[offsets] = inside[offsets + 1]
+    stops[offsets] = inside[offsets]
+    starts = np.flatnonzero(begins)
+    return span_hashes(data, starts, np.flatnonzero(stops)), np.searchsorted(starts, offsets)
 
 
 def shingles(hashes: np.ndarray, size: int) -> np.ndarray:

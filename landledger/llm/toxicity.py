@@ -124,7 +124,7 @@ class WordList(dict):
         self._words, self._stems = frozenset(words), tuple(stems)
 
     def __missing__(self, word: str) -> bool:
-        if len(self) > 1_000_000:
+        if len(self) > 200_000:
             self.clear()
         self[word] = found = word in self._words or word.startswith(self._stems)
         return found
@@ -167,6 +167,8 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMENTS) ->
         "label", (F.pmod(F.xxhash64("doc_id", F.lit("calibration")), F.lit(4)) == 0).alias("apart"),
         *[F.col("f")[x].alias(_own(x)) for x in FEATURES]).persist()
     if rows.select("apart", "label").distinct().count() < 4:
+        rows.unpersist()
+        texts.unpersist()
         return None
     vector = VectorAssembler(inputCols=[_own(x) for x in FEATURES], outputCol=_own("vector"))
     trees = GBTClassifier(labelCol="label", featuresCol=_own("vector"), predictionCol=_own("class"), maxIter=20, maxDepth=3,
@@ -187,8 +189,11 @@ def scored(docs: DataFrame, labels: DataFrame, column: str) -> DataFrame:
 
 
 def harmless_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that the classifier doesn't find toxic, with all their columns."""
-    return scored(docs, labels, _own("score")).where(F.col(_own("score")) < THRESHOLD).select(*[docs[x] for x in docs.columns])
+    """The documents that the classifier doesn't find toxic, with all their columns.
+
+    A null text counts as empty. Every row is judged by its text alone, so repeated rows stay or go together.
+    """
+    return scored(docs, labels, _own("score")).where(F.col(_own("score")) < THRESHOLD).drop(_own("score"))
 
 
 def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
