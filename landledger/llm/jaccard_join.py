@@ -24,7 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from landledger.llm.components import components
+from landledger.llm.components import components, looked_up
 from landledger.llm.text_arrays import byte_classes, mix, shingles, text_pieces, words
 from landledger.session import work_root
 
@@ -287,7 +287,11 @@ def _links(tiles: DataFrame, percent: int) -> DataFrame:
 
 
 def _members(docs: DataFrame, percent: int, size: int) -> DataFrame:
-    """doc_id, n, node and group of every row of ``docs``; node and group are null for texts without words."""
+    """doc_id, n, node and first of every row of ``docs``.
+
+    ``node`` is the text's set of shingles, null without words. ``first`` is the smallest
+    doc_id of the set's group, with its node; null if there is none.
+    """
     spark = docs.sparkSession
     work_root(spark)
     spared = 100 - percent
@@ -318,8 +322,11 @@ def _members(docs: DataFrame, percent: int, size: int) -> DataFrame:
     links = _links(tiles.repartition(parts, "tile").sortWithinPartitions("tile"), percent)
     groups = components(links)
 
-    return sets.join(groups, sets["node"] == groups["node"], "left").select(
-        "doc_id", "n", sets["node"], F.coalesce("component", sets["node"]).alias("group"))
+    # The smallest id is found for each distinct set, then for each group of sets, and handed back the same way.
+    ids = sets.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(groups, "node", "left").select(
+        "node", F.coalesce("component", "node").alias("group"), F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "node")).alias("own")).checkpoint()
+    firsts = looked_up(ids.select("node", "group"), ids.groupBy("group").agg(F.min("own").alias("first")), "group", "first", "node")
+    return looked_up(sets.select("doc_id", "n", "node"), firsts, "node", "first", "doc_id")
 
 
 def similar_groups(docs: DataFrame, percent: int = PERCENT, size: int = SHINGLE_WORDS) -> DataFrame:
@@ -331,9 +338,7 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT, size: int = SHINGLE_
     of their own. Repeated rows are copies of each other.
     """
     member = _members(docs, percent, size)
-    smallest = member.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("component_id"))
-    return member.join(smallest, "group", "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
+    return member.select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("first.doc_id", "doc_id").alias("component_id"))
 
 
 def without_near_copies(docs: DataFrame) -> DataFrame:
@@ -345,18 +350,16 @@ def without_near_copies(docs: DataFrame) -> DataFrame:
         return pa.array([_node(g) if len(g) else None for g in shingle_sets(texts, SHINGLE_WORDS)], pa.int64())
 
     member = _members(docs, PERCENT, SHINGLE_WORDS).where("doc_id is not null")
-    own = F.struct("doc_id", "node")
-    first = member.where("group is not null").groupBy("group").agg(F.min(own).alias("first"))
-    ids = member.join(first, "group", "left").groupBy("doc_id").agg(
-        F.count("*").alias("times"), F.max(F.coalesce(own > F.col("first"), F.lit(False))).alias("copy"))
+    copy = F.coalesce(F.struct("doc_id", "node") > F.col("first"), F.lit(False))
+    ids = member.groupBy("doc_id").agg(F.count("*").alias("times"), F.max(copy).alias("copy"))
     ids = ids.where("copy or times > 1").checkpoint()
-    kept = docs.join(ids, "doc_id", "left_anti").select(*docs.columns)
+    kept = docs.join(ids, "doc_id", "left_anti").select(docs["*"])
     repeated = ids.where("times > 1")
     if repeated.isEmpty():
         return kept
     rows = docs.join(repeated, "doc_id", "left_semi").select(
-        "doc_id", F.arrow_udf(nodes, "long")("text").alias("node"), F.struct(*docs.columns).alias("row"))
-    one = rows.join(first.select("first.*"), ["doc_id", "node"], "left_semi").dropDuplicates(["doc_id", "node"])
+        "doc_id", F.arrow_udf(nodes, "long")("text").alias("node"), F.struct(*[F.col(f"`{x}`") for x in docs.columns]).alias("row"))
+    one = rows.join(member.where(F.struct("doc_id", "node") == F.col("first")), ["doc_id", "node"], "left_semi").dropDuplicates(["doc_id", "node"])
     return kept.union(rows.where("node is null").select("row.*")).union(one.select("row.*"))
 
 
