@@ -57,7 +57,7 @@ def _features(data: np.ndarray, offsets: np.ndarray, text_sizes: np.ndarray) ->
     starts = ~blank & (np.append(True, blank[:-1])[:len(data)] | (within == 0))
     twice = np.append(False, data[1:] == data[:-1])[:len(data)] & (within > 0)
     begins = np.flatnonzero(starts)
-    ends = np.union1d(np.flatnonzero(blank), offsets[1:])
+    ends = np.append(np.flatnonzero(blank | (within == 0)), len(data))
     hashes, text = span_hashes(data, begins, ends[np.searchsorted(ends, begins, "right")]), np.searchsorted(offsets, begins, "right")
     same = begins[1:][(hashes[1:] == hashes[:-1]) & (text[1:] == text[:-1])]
     after = np.append(0, kind[:-1])[:len(data)] * (within > 0)
@@ -133,7 +133,8 @@ def fit(features: np.ndarray, first: np.ndarray, labels: np.ndarray, epochs: int
 
 def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> AttentionModel | None:
     """Fits the model on labels.quality; None if the labels don't hold both classes."""
-    rows = labelled_sample(docs, labels, "quality", FOLD, sample).select("text", "label")
+    rows = labelled_sample(docs, labels, "quality", FOLD, sample).select(
+        "text", "label", F.xxhash64("doc_id", "text").alias("place"))
 
     def encoded(batches):
         for batch in batches:
@@ -141,10 +142,11 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMENTS) ->
             for _, data, offsets in text_pieces(batch.column(0)):
                 features, first = passages(data, offsets)
                 bags = [features[a:b].tobytes() for a, b in zip(first[:-1], first[1:])]
-                yield pa.RecordBatch.from_arrays([pa.array(bags, pa.binary()), batch.column(1).slice(at, len(bags))], ["bag", "label"])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(bags, pa.binary()), *(batch.column(k).slice(at, len(bags)) for k in (1, 2))], ["bag", "label", "place"])
                 at += len(bags)
 
-    found = rows.mapInArrow(encoded, "bag binary, label double").orderBy(F.xxhash64("bag"), "label").toArrow()
+    found = rows.mapInArrow(encoded, "bag binary, label double, place long").orderBy("place", "label").toArrow()
     labels_, bags = found["label"].to_numpy(), found["bag"].to_pylist()
     if len(np.unique(labels_)) < 2:
         return None
