@@ -38,8 +38,8 @@ def top_k(df: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int,
 
 def last_rows(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Rows holding the largest ``order`` value of their key (all ties kept)."""
-    last = df.groupBy(*keys).agg(F.max(order).alias("_last"))
-    return df.join(last, list(keys)).filter(F.col(order) == F.col("_last")).drop("_last")
+    last = F.max(order).over(Window.partitionBy(*keys))
+    return df.withColumn("_last", last).filter(F.col(order) == F.col("_last")).drop("_last")
 
 
 def spells(df: DataFrame, keys: Sequence[str], order: str, position: str,

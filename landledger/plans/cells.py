@@ -1,12 +1,10 @@
 """Cross-tab cells of selected files, with their stored margins found by position.
 
 A cross-tab's last row holds column totals and its last column row totals.
-The position of both is each file's largest row and column number, found by a
-per-file aggregate over three narrow columns: every task pre-aggregates its
-cells, so only one small record per file and task is shuffled. It joins the
-file selection, which then meets the cells; the cells themselves stay put.
-No step groups a whole run, so the one long run that holds a large share of
-all cells spreads over many tasks like any other.
+Where they stand comes from the stored index of file shapes, so a query reads
+the cells once. The file selection joins the index and then meets the cells;
+the cells themselves stay put. No step groups a whole run, so the one long run
+that holds a large share of all cells spreads over many tasks like any other.
 """
 
 from __future__ import annotations
@@ -16,13 +14,16 @@ from pyspark.sql import functions as F
 
 from landledger import config
 from landledger.plans.catalog import file_selection
+from landledger.sources.shapes import file_shape, stored_shapes
 from landledger.sources.tables import Tables, is_small
 
 
-def file_shape(cells: DataFrame) -> DataFrame:
-    """Largest row_no and col_no per file."""
-    return cells.groupBy("file_id").agg(F.max("row_no").alias("last_row"),
-                                        F.max("col_no").alias("last_col"))
+def shapes_of(t: Tables) -> DataFrame:
+    """last_row and last_col of every cross-tab: from the index of a stored table, else from the cells given."""
+    def build():
+        stored = t.path_of("matrix_cells")
+        return stored_shapes(t.spark, stored) if stored else file_shape(t.matrix_cells)
+    return t.memo("file_shapes", build)
 
 
 def cells_of(t: Tables, files: DataFrame) -> DataFrame:
@@ -32,12 +33,14 @@ def cells_of(t: Tables, files: DataFrame) -> DataFrame:
     cells carry). Adds ``last_row`` and ``last_col``.
     """
     selection = files.drop("run_id")
-    shapes = t.memo("file_shapes", lambda: file_shape(t.matrix_cells))
+    shapes, cells = shapes_of(t), t.matrix_cells
     shaped = file_selection(t, selection).join(shapes, "file_id")
     # One row per selected file, so it is as small as the selection itself.
     if is_small(selection, config.MAX_BROADCAST_SELECTION_BYTES):
         shaped = F.broadcast(shaped)
-    return t.matrix_cells.join(shaped, "file_id")
+    # Cells from the store are partitioned by columns that the shapes name as well.
+    partitions = [c for c in shapes.columns if c != "file_id" and c in cells.columns]
+    return cells.join(shaped, ["file_id", *partitions]).drop(*partitions)
 
 
 def is_body(last_col: bool = True):

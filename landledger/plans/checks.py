@@ -25,44 +25,44 @@ log = logging.getLogger(__name__)
 
 
 def validation_frame(t: Tables) -> DataFrame:
-    cells = t.matrix_cells
-    per_row = (cells.groupBy("file_id", "row_no")
-               .agg(F.count_distinct("row_label").alias("n_labels"),
-                    F.max("row_label").alias("label")))
-    per_col = (cells.groupBy("file_id", "col_no")
-               .agg(F.count_distinct("header").alias("n_headers"),
-                    F.max("header").alias("col_header")))
-    per_file = (cells.groupBy("file_id")
-                .agg(F.first("run_id").alias("run_id"),
-                     F.count(F.lit(1)).alias("n_cells"),
-                     (F.max("row_no") + 1).alias("n_rows"), (F.max("col_no") + 1).alias("n_cols"),
-                     F.max(F.size("header")).alias("header_depth"),
-                     F.min(F.size("header")).alias("min_depth")))
-    rows = (per_row.join(per_file.select("file_id", "n_rows"), "file_id")
-            .groupBy("file_id")
-            .agg(F.max("n_labels").alias("max_labels"),
-                 F.max(F.when(F.col("row_no") == F.col("n_rows") - 1, F.col("label")))
-                 .alias("last_label")))
-    cols = (per_col.join(per_file.select("file_id", "n_cols"), "file_id")
-            .groupBy("file_id")
-            .agg(F.max("n_headers").alias("max_headers"),
-                 F.max(F.when(F.col("col_no") == F.col("n_cols") - 1, F.col("col_header")))
-                 .alias("last_header")))
-    cat = catalog(t).select("file_id", "category", "base_name")
-    f = per_file.join(rows, "file_id").join(cols, "file_id").join(cat, "file_id", "left")
+    """Shape and verdict of every cross-tab, from one pass over the cells.
+
+    The pass sums up each file's rows and columns at once. Labels and headers are
+    compared by their hashes, so all it keeps are numbers.
+    """
+    header = F.col("header")
+    label_hash = F.when(F.col("row_label").isNotNull(), F.xxhash64("row_label"))
+    header_hash = F.when(header.isNotNull(), F.xxhash64("header"))
+    margin_row = F.coalesce(F.col("row_label").isin(config.MARGIN_ROW_LABELS), F.lit(False)).cast("long")
+    margin_col = F.coalesce(F.try_element_at(header, F.lit(-1)).isin(config.MARGIN_COLUMN_SUFFIXES), F.lit(False)).cast("long")
+    cells = t.matrix_cells.select("file_id", "run_id", "row_no", "col_no", label_hash.alias("label"), header_hash.alias("head"),
+                                  F.size("header").alias("depth"), margin_row.alias("margin_row"), margin_col.alias("margin_col"))
+    lines = cells.groupingSets([["file_id", "row_no"], ["file_id", "col_no"]], "file_id", "row_no", "col_no").agg(
+        (F.grouping("col_no") == 1).alias("is_row"), F.max("run_id").alias("run_id"), F.count(F.lit(1)).alias("n"),
+        (F.min("label") != F.max("label")).alias("labels"), (F.min("head") != F.max("head")).alias("heads"),
+        F.max("depth").alias("depth"), F.min("depth").alias("min_depth"),
+        F.max("margin_row").alias("margin_row"), F.max("margin_col").alias("margin_col"))
+    row, col = F.col("is_row"), ~F.col("is_row")
+    # Number and mark in one value: the greatest is the last line's.
+    last_row = F.max(F.when(row, 2 * F.col("row_no").cast("long") + F.col("margin_row")))
+    last_col = F.max(F.when(col, 2 * F.col("col_no").cast("long") + F.col("margin_col")))
+    per_file = lines.groupBy("file_id").agg(
+        F.max("run_id").alias("run_id"), F.sum(F.when(row, F.col("n"))).alias("n_cells"),
+        (F.max("row_no") + 1).alias("n_rows"), (F.max("col_no") + 1).alias("n_cols"),
+        F.max("depth").alias("header_depth"), F.min("min_depth").alias("min_depth"),
+        F.count_if(row & F.col("labels")).alias("mixed_labels"), F.count_if(col & F.col("heads")).alias("mixed_headers"),
+        (last_row % 2 == 1).alias("has_margin_row"), (last_col % 2 == 1).alias("has_margin_column"))
+    f = per_file.join(catalog(t).select("file_id", "category", "base_name"), "file_id", "left")
     depth = F.create_map(*[x for kv in config.HEADER_DEPTH.items() for x in map(F.lit, kv)])
     want = depth[F.col("category")]
-    last_head = F.try_element_at(F.col("last_header"), F.lit(-1))
     switches = F.coalesce(F.col("base_name").startswith("switches"), F.lit(False))
     reason = (F.when(F.col("n_cells") != F.col("n_rows") * F.col("n_cols"), F.lit("ragged"))
-              .when(F.col("max_labels") > 1, F.lit("mixed_row_label"))
-              .when((F.col("max_headers") > 1) | (F.col("min_depth") != F.col("header_depth")),
+              .when(F.col("mixed_labels") > 0, F.lit("mixed_row_label"))
+              .when((F.col("mixed_headers") > 0) | (F.col("min_depth") != F.col("header_depth")),
                     F.lit("mixed_header"))
               .when(want.isNotNull() & (want != F.col("header_depth")), F.lit("header_depth"))
-              .when(~F.coalesce(F.col("last_label").isin(config.MARGIN_ROW_LABELS), F.lit(False)),
-                    F.lit("no_margin_row"))
-              .when(~switches & ~F.coalesce(last_head.isin(config.MARGIN_COLUMN_SUFFIXES),
-                                            F.lit(False)), F.lit("no_margin_column")))
+              .when(~F.col("has_margin_row"), F.lit("no_margin_row"))
+              .when(~switches & ~F.col("has_margin_column"), F.lit("no_margin_column")))
     return f.select("file_id", "run_id", "category", F.col("n_rows").cast("int"),
                     F.col("n_cols").cast("int"), F.col("header_depth").cast("int"),
                     F.when(reason.isNull(), F.lit("ok")).otherwise(F.lit("quarantined"))

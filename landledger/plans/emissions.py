@@ -157,10 +157,11 @@ def net_emissions(spark: SparkSession, source) -> DataFrame:
 
 def emissions_by_sector(spark: SparkSession, source) -> DataFrame:
     """Each sector's emissions per year plus a 'Net emission' row."""
-    t = Tables.of(spark, source)
-    s = totals(t)
-    n = s.groupBy("run_id", "year").agg(_sum0()).withColumn("sector", F.lit(config.NET_EMISSION))
-    return s.unionByName(n.select("run_id", "year", "sector", "mt"))
+    # Each total counts for its sector and for the net row, so both come from one aggregate.
+    both = totals(Tables.of(spark, source)).select(
+        "run_id", "year", F.explode(F.array("sector", F.lit(config.NET_EMISSION))).alias("sector"), "mt")
+    total = F.when(F.col("sector") == config.NET_EMISSION, F.coalesce(F.sum("mt"), F.lit(0.0))).otherwise(F.sum("mt"))
+    return both.groupBy("run_id", "year", "sector").agg(total.alias("mt"))
 
 
 def _by_label(t: Tables, sector: str) -> DataFrame:
@@ -197,11 +198,10 @@ def emissions_start_end(spark: SparkSession, source) -> DataFrame:
     """Emissions per land use and irrigation in each run's first and last year."""
     t = Tables.of(spark, source)
     g = by(t, AGL, "irrigation", "land_use")
-    # First and last year come from the aggregate, which the rows also read.
-    ends = g.groupBy("run_id").agg(F.min("year").alias("first_year"),
-                                   F.max("year").alias("last_year"))
-    y = F.col("year")
-    kept = g.join(ends, "run_id").filter((y == F.col("first_year")) | (y == F.col("last_year")))
+    # A window over the sums of a run's years, not over its cells.
+    run, y = Window.partitionBy("run_id"), F.col("year")
+    kept = (g.withColumns({"first_year": F.min("year").over(run), "last_year": F.max("year").over(run)})
+            .filter((y == F.col("first_year")) | (y == F.col("last_year"))))
     label = F.format_string("%s (%d)", F.col("irrigation"), F.col("year"))
     return kept.select("run_id", "year", "irrigation", "land_use", label.alias("label"), "mt")
 

@@ -9,10 +9,11 @@
 * :func:`read_quantity_rows` and :func:`read_water_rows` read the flat CSVs
   into ``quantity_rows`` and ``water_rows``.
 
-Each CSV is read whole (one file per task); lines and fields are split with
-built-in functions, so parsing stays in the JVM. Quoted fields may hold
-commas; quoted line breaks are not supported. ``binaryFile`` skips empty
-files and names starting with '_' or '.'.
+Each CSV is read whole (one file per task); records and fields are split with
+built-in functions, so parsing stays in the JVM. Quoted fields may hold commas,
+quotes and line breaks. A line with too few fields lacks the last ones, surplus
+fields have no header. ``binaryFile`` skips empty files and names starting with
+'_' or '.'.
 """
 
 from __future__ import annotations
@@ -22,11 +23,10 @@ from pyspark.sql import functions as F
 
 from landledger import config
 from landledger.functions import paths as P
+from landledger.functions.records import csv_records
+from landledger.functions.text import parse_grouped_number, parse_number
 from landledger.sources.tables import Tables
 
-# Splits a CSV line at commas outside double quotes.
-CSV_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-
 # Header lines per category of cross-tab file.
 CROSSTAB_GLOB = "{crosstab,switches,revenue,cost,GHG}*.csv"
 
@@ -82,19 +82,44 @@ def _texts(spark: SparkSession, root: str, glob: str) -> DataFrame:
     return df.select(_relative(spark, root, F.col("uri"), encoded=True).alias("path"), "text")
 
 
-def _lines(texts: DataFrame) -> DataFrame:
-    """(path, line_no, fields) per non-empty line; fields unquoted."""
-    lines = texts.select("path", F.posexplode(F.split("text", r"\r?\n")).alias("line_no", "line"))
-    unquote = lambda f: F.when(f.rlike('^".*"$'),
-                               F.replace(F.substr(f, F.lit(2), F.length(f) - 2),
-                                         F.lit('""'), F.lit('"'))).otherwise(f)
-    return (lines.filter(F.length("line") > 0)
-            .select("path", "line_no",
-                    F.transform(F.split("line", CSV_SPLIT), unquote).alias("fields")))
-
+def csv_fields(texts: DataFrame, depth: Column | None = None, index_names: bool = False) -> DataFrame:
+    """One row per field of CSV texts: the columns of ``texts`` but ``text``, row_no, col_no, row_label, header and field.
 
-def _number(s: Column) -> Column:
-    return F.nullif(F.trim(s), F.lit("")).try_cast("double")
+    Header lines are those at the start with an empty first field; where there are
+    none, the first ``depth`` lines (1 by default). ``header`` holds the column's
+    header fields, top first; null beyond the header's width. ``row_label`` is the
+    line's first field, which is no row of its own, and both numbers count from 0.
+    With ``index_names``, a line right after the header with nothing but a first
+    field names the index, as pandas writes it, and is left out.
+    """
+    kept = [c for c in texts.columns if c != "text"]
+    records, head = F.col("_records"), F.col("_head")
+    first_named = F.array_position(F.transform(records, lambda r: F.get(r, F.lit(0)) != ""), True)
+    given = F.lit(1) if depth is None else F.coalesce(depth, F.lit(1))
+    depth = F.when(first_named > 1, first_named - 1).otherwise(given).cast("int")
+    after = F.get(records, F.col("_depth"))
+    named = F.lit(index_names) & (F.size(after) > 1) & F.forall(F.slice(after, 2, F.greatest(F.size(after), F.lit(1))), lambda x: F.trim(x) == "")
+    width = F.array_max(F.transform(head, F.size))
+    heads = F.when(width > 1, F.transform(F.sequence(F.lit(1), width - 1), lambda j: F.transform(head, lambda h: F.get(h, j))))
+    files = (texts.select(*kept, csv_records(F.col("text")).alias("_records"))
+             .withColumn("_depth", depth).withColumn("_head", F.slice(records, F.lit(1), F.col("_depth")))
+             .withColumn("_start", F.col("_depth") + 1 + F.coalesce(named, F.lit(False)).cast("int")))
+    lines = files.select(*kept, heads.alias("_heads"), F.posexplode(F.slice(records, F.col("_start"), F.size(records) + 1)).alias("row_no", "_fields"))
+    fields = F.transform(F.slice("_fields", F.lit(2), F.size("_fields")), lambda x, j: F.struct(x.alias("field"), F.get("_heads", j).alias("header")))
+    return (lines.select(*kept, "row_no", F.get("_fields", F.lit(0)).alias("row_label"), F.posexplode(fields).alias("col_no", "_field"))
+            .select(*kept, "row_no", "col_no", "row_label", "_field.header", "_field.field"))
+
+
+def read_fields(texts: DataFrame) -> DataFrame:
+    """All fields of the CSV outputs in ``texts`` (file_id, run_id, text), numbers apart from other text.
+
+    ``value`` is the field as a decimal number, without thousands commas; ``text`` holds
+    any other field, such as 'NaN' or '12d'. Both are null for an empty one.
+    """
+    value = parse_grouped_number(F.col("field"))
+    return csv_fields(texts).select(
+        "file_id", "row_no", "col_no", "run_id", "row_label", "header", value.alias("value"),
+        F.when(value.isNull() & (F.col("field") != ""), F.col("field")).alias("text"))
 
 
 def read_crosstab_cells(spark: SparkSession, root: str, listing: DataFrame) -> DataFrame:
@@ -107,55 +132,24 @@ def read_crosstab_cells(spark: SparkSession, root: str, listing: DataFrame) -> D
     files = listing.select("file_id", "run_id", "path",
                            depth_of[P.category_of(F.col("path"))].alias("depth")) \
         .filter(F.col("depth").isNotNull())
-    lines = _lines(_texts(spark, root, CROSSTAB_GLOB)).join(files, "path")
-    # A line right after the header lines with a label and no values names
-    # the index (as pandas writes it); it is not a body row.
-    name_line = ((F.col("line_no") == F.col("depth"))
-                 & (F.size("fields") > 1)
-                 & F.forall(F.slice("fields", 2, 1 << 20), lambda x: F.trim(x) == ""))
-    flagged = lines.withColumn("_name_line", name_line)
-    skip = (flagged.groupBy("file_id").agg(F.max(F.col("_name_line").cast("int")).alias("_skip")))
-    numbered = (flagged.filter(~F.col("_name_line")).join(skip, "file_id")
-                .select("file_id", "run_id", "line_no",
-                        F.when(F.col("line_no") < F.col("depth"), F.col("line_no"))
-                        .otherwise(F.col("line_no") - F.col("_skip")).alias("pos"),
-                        "depth", "fields")
-                .drop("line_no").withColumnRenamed("pos", "line_no"))
-    heads = (numbered.filter(F.col("line_no") < F.col("depth"))
-             .select("file_id", "line_no", F.posexplode("fields").alias("j", "text"))
-             .filter(F.col("j") >= 1)
-             .groupBy("file_id", "j")
-             .agg(F.array_sort(F.collect_list(F.struct("line_no", "text"))).alias("h"))
-             .select("file_id", "j", F.transform("h", lambda x: x["text"]).alias("header")))
-    body = (numbered.filter(F.col("line_no") >= F.col("depth"))
-            .select("file_id", "run_id", (F.col("line_no") - F.col("depth")).alias("row_no"),
-                    F.col("fields")[0].alias("row_label"),
-                    F.posexplode("fields").alias("j", "text"))
-            .filter(F.col("j") >= 1))
-    return (body.join(heads, ["file_id", "j"])
-            .select("run_id", "file_id", F.col("row_no").cast("int"),
-                    (F.col("j") - 1).cast("int").alias("col_no"), "row_label", "header",
-                    _number(F.col("text")).alias("value")))
+    texts = _texts(spark, root, CROSSTAB_GLOB).join(files, "path").drop("path")
+    return (csv_fields(texts, F.col("depth"), index_names=True).filter(F.col("header").isNotNull())
+            .select("run_id", "file_id", "row_no", "col_no", "row_label", "header", parse_number(F.col("field")).alias("value")))
 
 
 def _flat(spark: SparkSession, root: str, glob: str, listing: DataFrame) -> DataFrame:
-    """Lines of flat CSVs with a name -> field map built from their header line."""
-    lines = _lines(_texts(spark, root, glob)).join(listing.select("file_id", "path"), "path")
-    first = lines.groupBy("file_id").agg(F.min("line_no").alias("head_no"))
-    lines = lines.join(first, "file_id")
-    head = lines.filter(F.col("line_no") == F.col("head_no")) \
-        .select("file_id", F.col("fields").alias("names"))
-    body = lines.filter(F.col("line_no") > F.col("head_no"))
-    return (body.join(head, "file_id")
-            .select("file_id", (F.col("line_no") - F.col("head_no") - 1).alias("line_no"),
-                    F.map_from_arrays(F.transform("names", lambda n: F.lower(F.trim(n))),
-                                      "fields").alias("row"), "fields"))
+    """Lines of flat CSVs: file_id, line_no, the file's column names in lower case, and the line's fields."""
+    texts = _texts(spark, root, glob).join(listing.select("file_id", "path"), "path")
+    records = texts.select("file_id", csv_records(F.col("text")).alias("records"))
+    names = F.transform(F.get("records", F.lit(0)), lambda n: F.lower(F.trim(n)))
+    return records.select("file_id", names.alias("names"), F.posexplode(
+        F.slice("records", F.lit(2), F.size("records"))).alias("line_no", "fields"))
 
 
 def _field(prefix: str) -> Column:
-    """The value of the first column whose lower-cased name starts with ``prefix``; null without one."""
-    keys = F.filter(F.map_keys("row"), lambda k: k.startswith(prefix))
-    return F.try_element_at(F.col("row"), F.try_element_at(keys, F.lit(1)))
+    """The value of the first column whose name starts with ``prefix``; null without one, or if the line ends before it."""
+    at = F.array_position(F.transform("names", lambda n: n.startswith(prefix)), True)
+    return F.get("fields", (at - 1).cast("int"))
 
 
 def read_quantity_rows(spark: SparkSession, root: str, listing: DataFrame) -> DataFrame:
@@ -163,9 +157,9 @@ def read_quantity_rows(spark: SparkSession, root: str, listing: DataFrame) -> Da
     rows = _flat(spark, root, f"{config.QUANTITY_FILE}*.csv", listing)
     return rows.select("file_id", F.col("line_no").cast("int"),
                        _field("commodity").alias("commodity"),
-                       _number(_field("prod_base_year")).alias("prod_base_year_tonnes_kl"),
-                       _number(_field("prod_targ_year")).alias("prod_targ_year_tonnes_kl"),
-                       _number(_field("prop_diff")).alias("prop_diff_pct"))
+                       parse_number(_field("prod_base_year")).alias("prod_base_year_tonnes_kl"),
+                       parse_number(_field("prod_targ_year")).alias("prod_targ_year_tonnes_kl"),
+                       parse_number(_field("prop_diff")).alias("prop_diff_pct"))
 
 
 def read_water_rows(spark: SparkSession, root: str, listing: DataFrame) -> DataFrame:
@@ -176,7 +170,7 @@ def read_water_rows(spark: SparkSession, root: str, listing: DataFrame) -> DataF
                        _field("water_use_limit").alias("water_use_limit_ml"),
                        _field("tot_water_req").alias("tot_water_req_ml"),
                        _field("abs_diff").alias("abs_diff_ml"),
-                       _number(_field("proportion")).alias("proportion_pct"))
+                       parse_number(_field("proportion")).alias("proportion_pct"))
 
 
 def tables_from_run_tree(spark: SparkSession, root: str, lookups: str | Tables,

@@ -50,6 +50,7 @@ class Tables:
         self.spark = spark
         self.folder = folder.rstrip("/") if folder else None
         self._frames: dict[str, DataFrame] = dict(frames or {})
+        self._given = frozenset(self._frames)
         self._derived: dict[str, DataFrame] = {}
 
     @classmethod
@@ -67,6 +68,17 @@ class Tables:
                 f"{self.folder}/{name}.parquet")
         return self._frames[name]
 
+    def path_of(self, name: str) -> str | None:
+        """Where a table is stored; None for one that the caller gave as a DataFrame."""
+        return f"{self.folder}/{name}.parquet" if self.folder and name not in self._given else None
+
+    def with_cells(self, cells: DataFrame, shapes: DataFrame) -> "Tables":
+        """The same input tables with other cells, and the places of their margins."""
+        given = {name: self._frames[name] for name in self._given}
+        bundle = Tables(self.spark, self.folder, {**given, "matrix_cells": cells})
+        bundle.replace("file_shapes", shapes)
+        return bundle
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in LOOKUPS or name in GROWING:
             return self.table(name)

@@ -181,3 +181,23 @@ def test_page_data_blocks(spark, tmp_path, sf001):
                                       "GHG_8_nested_csv": "[]"}, 2)
     assert got["water.html"] == ({"water_1_pct_csv": "year,A\n2011,3\n"}, 1)
     assert "area.html" not in got
+
+
+def test_odd_files_are_read_as_far_as_they_go(spark, tmp_path, sf001):
+    root = str(tmp_path / "runs")
+    d = "r/out_2011"
+    _write(root, f"{d}/revenue_agricultural_commodity.csv",
+           ',"dry,\nold",irr,SUM\r\n,Revenue,"Meat ""x""",SUM\r\n"Barley,\r\nwinter",NaN,12d,3\r\nOats,1\r\nRye,1,2,3,4,5\r\nSUM,1e3,,4\r\n')
+    _write(root, f"{d}/quantity_comparison.csv",
+           'Commodity,"Prod_base_year\n(tonnes)",Prod_targ_year,Prod_targ_year,Prop_diff\n"wheat,\nred",5,6,7,NaN\nrice,8\n\noats,1,2,3,4,5\n')
+    _write(root, f"{d}/water_demand_vs_limit.csv", ',REGION_NAME,WATER_USE_LIMIT_ML,REGION_NAME\n0,"North,\nBasin","2,000.00",x\n1\n')
+    t = raw.tables_from_run_tree(spark, root, sf001)
+    cells = {(r.row_no, r.col_no): (r.row_label, r.header[0], r.header[1], r.value) for r in t.matrix_cells.collect()}
+    assert cells == {
+        (0, 0): ("Barley,\r\nwinter", "dry,\nold", "Revenue", None), (0, 1): ("Barley,\r\nwinter", "irr", 'Meat "x"', None),
+        (0, 2): ("Barley,\r\nwinter", "SUM", "SUM", 3.0), (1, 0): ("Oats", "dry,\nold", "Revenue", 1.0),
+        (2, 0): ("Rye", "dry,\nold", "Revenue", 1.0), (2, 1): ("Rye", "irr", 'Meat "x"', 2.0), (2, 2): ("Rye", "SUM", "SUM", 3.0),
+        (3, 0): ("SUM", "dry,\nold", "Revenue", 1000.0), (3, 1): ("SUM", "irr", 'Meat "x"', None), (3, 2): ("SUM", "SUM", "SUM", 4.0)}
+    assert sorted(tuple(r)[1:] for r in t.quantity_rows.collect()) == [
+        (0, "wheat,\nred", 5.0, 6.0, None), (1, "rice", 8.0, None, None), (2, "oats", 1.0, 2.0, 4.0)]
+    assert sorted(tuple(r)[1:4] for r in t.water_rows.collect()) == [(0, "North,\nBasin", "2,000.00"), (1, None, None)]
