@@ -9,8 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-#: Longer dialogues are rendered in parts of so many turn numbers.
-TURNS_PER_PART = 512
 SYSTEM = "system"
 
 
@@ -19,37 +17,43 @@ def _head(role: Column) -> Column:
     return F.concat(F.lit("<|im_start|>"), role, F.lit("\n"))
 
 
-def rotated(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+def _unmarked(text: Column) -> Column:
+    """The text with the marks that begin or end a turn broken up."""
+    return F.replace(text, F.lit("<|im_"), F.lit("<| im_"))
+
+
+def rotated(turns: DataFrame) -> DataFrame:
     """Renders ``turns`` (conv_id, turn, role, text) for every participant.
 
-    Returns a row per conversation, participant and part: conv_id, speaker, part,
-    n_turns, text, and learnt, an array of the (start, length) in characters of
-    the speaker's own words.
+    Returns a row per conversation and participant: conv_id, speaker, n_turns, text
+    (the whole dialogue), and learnt, an array of the (start, length) in characters
+    of the speaker's own words.
 
     ``role`` names the speaker of a turn; "system" turns stay system turns in all
     views. A turn without a role is said by "unknown", who has no view. A null
     text is empty. Identical rows count once; turns of the same number are
     ordered by role and text. Rows without conversation or turn number have no
-    place in a dialogue and are left out. Marks inside a text are broken up, so
-    that no text can pose as a turn.
+    place in a dialogue and are left out. Marks inside a text or a speaker's name
+    are broken up, and a name's line breaks are blanks, so that neither can pose
+    as a turn.
     """
     said = turns.select(
         "conv_id", "turn", F.coalesce("role", F.lit("unknown")).alias("role"),
-        F.replace(F.coalesce("text", F.lit("")), F.lit("<|im_"), F.lit("<| im_")).alias("words"),
+        _unmarked(F.coalesce("text", F.lit(""))).alias("words"),
     ).where("conv_id is not null and turn is not null").distinct()
     speakers = turns.where(F.col("role") != SYSTEM).select("conv_id", F.col("role").alias("speaker")).distinct()
     own = F.col("role") == F.col("speaker")
     head = _head(F.when(own, "assistant").when(F.col("role") == SYSTEM, SYSTEM)
-                 .otherwise(F.concat(F.lit("user name="), "role")))
-    part = Window.partitionBy("conv_id", "speaker", "part").orderBy("turn", "role", "words")
+                 .otherwise(F.concat(F.lit("user name="), _unmarked(F.regexp_replace("role", r"\R", " ")))))
+    view = Window.partitionBy("conv_id", "speaker").orderBy("turn", "role", "words")
     size = F.length("head") + F.length("words") + F.length("tail")
     placed = (said.join(speakers, "conv_id")
-              .withColumns({"part": F.floor(F.col("turn") / turns_per_part), "head": head, "tail": F.lit("<|im_end|>\n"), "own": own})
-              .withColumn("number", F.row_number().over(part))
-              .withColumn("start", F.sum(size).over(part.rowsBetween(Window.unboundedPreceding, 0)) - size + F.length("head")))
+              .withColumns({"head": head, "tail": F.lit("<|im_end|>\n"), "own": own})
+              .withColumn("number", F.row_number().over(view))
+              .withColumn("start", F.sum(size).over(view.rowsBetween(Window.unboundedPreceding, 0)) - size + F.length("head")))
     line = F.struct("number", F.concat("head", "words", "tail").alias("line"))
     learnt = F.when(F.col("own"), F.struct("start", F.length("words").cast("long").alias("length")))
-    return placed.groupBy("conv_id", "speaker", "part").agg(
+    return placed.groupBy("conv_id", "speaker").agg(
         F.count("*").alias("n_turns"),
         F.array_join(F.transform(F.array_sort(F.collect_list(line)), lambda x: x["line"]), "").alias("text"),
         F.array_sort(F.collect_list(learnt)).alias("learnt"))
