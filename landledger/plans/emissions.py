@@ -101,8 +101,14 @@ def _sum0(col="mt") -> F.Column:
     return F.coalesce(F.sum(col), F.lit(0.0)).alias(col)
 
 
+def _check_sector(sector: str) -> None:
+    if sector not in config.GHG_SECTOR_FILES.values():
+        raise ValueError(f"unknown sector {sector!r}; expected one of {', '.join(config.GHG_SECTOR_FILES.values())}")
+
+
 def by(t: Tables, sector: str, *keys) -> DataFrame:
     """Sum of mt per (run, year, keys) over one sector's facts, nulls as 0."""
+    _check_sector(sector)
     return (allocated(t).filter(F.col("sector") == sector)
             .groupBy("run_id", "year", *keys).agg(_sum0()))
 
@@ -165,6 +171,7 @@ def emissions_by_sector(spark: SparkSession, source) -> DataFrame:
 
 
 def _by_label(t: Tables, sector: str) -> DataFrame:
+    _check_sector(sector)
     return (categories(t).filter(F.col("sector") == sector)
             .groupBy("run_id", "year", "category_label").agg(F.sum("mt").alias("mt")))
 

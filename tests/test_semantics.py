@@ -180,3 +180,19 @@ def test_water_totals_leave_out_repeated_regions(spark, tables):
     got = rows(water.water_totals(spark, tables), "year", "n_regions", "required_ml",
                "limit_ml", "pct_of_limit", "regions_over_limit")
     assert got == [(2011, 1, 1500.0, 2000.0, 75.0, 0)]
+
+
+def test_profit_joins_and_unknown_names(spark):
+    facts = spark.createDataFrame([
+        (1, 2011, "revenue", "Barley", 5.0), (1, 2011, "cost", "Barley", 2.0), (1, 2011, "revenue", "Oats", 3.0),
+        (1, 2011, "cost", "Cattle", 1.0), (1, 2012, "cost", "Cattle", 4.0)],
+        "run_id long, year int, kind string, source string, value_billion double")
+    t = Tables(spark, None, {})
+    t.replace("money_facts", facts)
+    expected = {"inner": [(2011, 5.0, -2.0, 3.0)], "left": [(2011, 8.0, -2.0, 6.0)],
+                "right": [(2011, 5.0, -3.0, 2.0), (2012, 0.0, -4.0, -4.0)], "outer": [(2011, 8.0, -3.0, 5.0), (2012, 0.0, -4.0, -4.0)]}
+    for how, rows in expected.items():
+        assert sorted(tuple(r)[1:5] for r in money.revenue_cost_profit(spark, t, how).collect()) == rows
+    for wrong in (lambda: money.profit(t, "cross"), lambda: money.breakdowns(t, "Revenue"), lambda: emissions.by(t, "Agriculture")):
+        with pytest.raises(ValueError, match="unknown"):
+            wrong()
