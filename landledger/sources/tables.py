@@ -42,6 +42,22 @@ def is_small(df: DataFrame, max_bytes: int) -> bool:
     return estimated_bytes(df) <= max_bytes
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def rows_of_runs(tables: dict[str, DataFrame], runs: DataFrame) -> dict[str, DataFrame]:
+    """The given tables with only the rows of ``runs`` (run_id, distinct).
+
+    The range of the ids reaches the scans, and a join drops other runs in between.
+    """
+    low, high, count = runs.agg(F.min("run_id"), F.max("run_id"), F.count("*")).first()
+    kept = F.broadcast(runs) if count * 16 <= config.MAX_BROADCAST_SELECTION_BYTES else runs
+    return {name: df.filter(F.col("run_id").between(low, high)).join(kept, "run_id", "left_semi")
+            for name, df in tables.items()}
+
+
 class Tables:
     """Input tables of one job, with memoised derived tables."""
 
@@ -72,6 +88,12 @@ class Tables:
         """Where a table is stored; None for one that the caller gave as a DataFrame."""
         return f"{self.folder}/{name}.parquet" if self.folder and name not in self._given else None
 
+    def of_runs(self, runs: DataFrame) -> "Tables":
+        """The same input tables with only the files and cells of ``runs`` (run_id, distinct)."""
+        given = {name: self._frames[name] for name in self._given}
+        own = rows_of_runs({name: self.table(name) for name in ("run_files", "matrix_cells")}, runs)
+        return Tables(self.spark, self.folder, {**given, **own})
+
     def with_cells(self, cells: DataFrame, shapes: DataFrame) -> "Tables":
         """The same input tables with other cells, and the places of their margins."""
         given = {name: self._frames[name] for name in self._given}

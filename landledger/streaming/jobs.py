@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from landledger import config
 from landledger.plans import catalog, emissions
-from landledger.streaming.listing import (folder_of, listed_tables, merge_new_files,
-                                          run_listing_job, table_exists)
-from landledger.sources.tables import Tables
+from landledger.sources.tables import Tables, table_exists
+from landledger.streaming.listing import folder_of, listed_tables, merge_new_files, run_listing_job
+from landledger.streaming.segments import current_rows, merge_segments, replace_rows
 
 
 def catalog_stream_ingest(spark: SparkSession, source,
@@ -39,28 +39,16 @@ def _sector_rows(batch: DataFrame) -> DataFrame:
                     & F.col("year").isNotNull())
 
 
-def _latest_rows(spark: SparkSession, table: str, before: int | None = None) -> DataFrame:
-    """Each run's rows in its latest version, or in the latest one before a batch."""
-    versions = spark.read.parquet(f"{table}_versions")
-    if before is not None:
-        versions = versions.filter(F.col("epoch") < before)
-    latest = versions.groupBy("run_id").agg(F.max("epoch").alias("epoch"))
-    rows = spark.read.parquet(table).withColumn("epoch", F.col("epoch").cast("bigint"))
-    return rows.join(latest, ["run_id", "epoch"], "left_semi").drop("epoch")
-
-
 def _replace_years(batch: DataFrame, epoch: int, state: str, source: str, table: str,
                    build: Callable[[Tables], DataFrame]) -> DataFrame | None:
     """Replace the rows of the run-years whose sector files a batch lists.
 
     ``build`` makes the rows from the current files among everything listed so
-    far; only the cells of the runs touched are read, and these runs' other
-    years are carried over. The batch writes them as a new version of the runs;
-    a last small write then makes it count. A stop before it changes nothing,
-    and a replayed batch writes the same version again. Returns the new version,
+    far; only the cells of the runs touched are read. Returns the runs touched,
     or None if the batch lists no sector files.
     """
     spark = batch.sparkSession
+    merge_segments(spark, table, epoch)
     merge_new_files(batch, f"{state}/listed").unpersist()
     keys = _sector_rows(batch).select("run_id", "year").distinct().cache()
     if keys.isEmpty():
@@ -69,15 +57,9 @@ def _replace_years(batch: DataFrame, epoch: int, state: str, source: str, table:
     runs = keys.select("run_id").distinct()
     listed = spark.read.parquet(f"{state}/listed").join(runs, "run_id", "left_semi")
     rows = build(listed_tables(spark, source, listed, runs)).join(keys, ["run_id", "year"], "left_semi")
-    if table_exists(spark, f"{table}_versions"):
-        kept = (_latest_rows(spark, table, before=epoch).join(runs, "run_id", "left_semi")
-                .join(keys, ["run_id", "year"], "left_anti"))
-        rows = rows.unionByName(kept)
-    version = f"{table}/epoch={epoch}"
-    rows.write.mode("overwrite").parquet(version)
-    runs.withColumn("epoch", F.lit(epoch).cast("bigint")).write.mode("append").parquet(f"{table}_versions")
+    replace_rows(rows, keys, table, epoch)
     keys.unpersist()
-    return spark.read.parquet(version)
+    return runs
 
 
 def net_emissions_stream(spark: SparkSession, source,
@@ -91,12 +73,14 @@ def net_emissions_stream(spark: SparkSession, source,
     """
     source = folder_of(source)
     def handle(batch: DataFrame, epoch: int, state: str) -> None:
-        totals = _replace_years(batch, epoch, state, source, f"{state}/sector_totals", emissions.totals)
-        if totals is not None:
+        table = f"{state}/sector_totals"
+        runs = _replace_years(batch, epoch, state, source, table, emissions.totals)
+        if runs is not None:
+            totals = current_rows(spark, table).join(runs, "run_id", "left_semi")
             (emissions.net_of(totals).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("run_id").parquet(f"{state}/net_emissions"))
 
-    state = run_listing_job(spark, "net_emission_years", source, handle, files_per_batch)
+    state = run_listing_job(spark, "net_emission_segments", source, handle, files_per_batch)
     out = f"{state}/net_emissions"
     if not table_exists(spark, out):
         return spark.createDataFrame([], "run_id bigint, year int, net_mt double, cum_mt double")
@@ -110,8 +94,9 @@ def emission_facts_upsert(spark: SparkSession, source,
     def handle(batch: DataFrame, epoch: int, state: str) -> None:
         _replace_years(batch, epoch, state, source, f"{state}/emission_facts", emissions.facts)
 
-    state = run_listing_job(spark, "emission_fact_years", source, handle, files_per_batch)
-    if not table_exists(spark, f"{state}/emission_facts_versions"):
+    state = run_listing_job(spark, "emission_fact_segments", source, handle, files_per_batch)
+    facts = current_rows(spark, f"{state}/emission_facts")
+    if facts is None:
         return emissions.facts(listed_tables(
             spark, source, spark.read.parquet(f"{source}/run_files.parquet").limit(0)))
-    return _latest_rows(spark, f"{state}/emission_facts")
+    return facts

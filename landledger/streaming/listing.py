@@ -6,20 +6,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from landledger import config
 from landledger.session import job_folder
-from landledger.sources.tables import Tables
+from landledger.sources.tables import Tables, rows_of_runs, table_exists
 
 LISTING_SCHEMA = ("file_id bigint, run_id bigint, path string, size_bytes bigint, "
                   "modified_at timestamp_ntz, listed_at timestamp_ntz")
 
 
-def _fs_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
 def land_new_rows(spark: SparkSession, folder: str, landing: str) -> None:
     """Add the listing's rows that ``landing`` lacks to it, as new files.
 
@@ -44,11 +37,6 @@ def listing_stream(spark: SparkSession, folder: str, files_per_batch: int | None
     return reader.parquet(folder)
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs_path(spark, path)
-    return fs.exists(hpath)
-
-
 def merge_new_files(batch: DataFrame, table: str, key: str = "file_id") -> DataFrame:
     """Append batch rows whose key the table lacks; return the rows appended.
 
@@ -92,14 +80,9 @@ def run_listing_job(spark: SparkSession, job: str, folder: str,
 def listed_tables(spark: SparkSession, folder: str, listed: DataFrame, runs: DataFrame | None = None) -> Tables:
     """Input tables where the listing is what has been listed so far.
 
-    With ``runs`` (run_id, distinct) only these runs' cells are read: the range of
-    their ids reaches the scan, and a join drops other runs in between.
+    With ``runs`` (run_id, distinct) only these runs' cells are read.
     """
     t = Tables(spark, folder, frames={"run_files": listed})
     if runs is None:
         return t
-    low, high, count = runs.agg(F.min("run_id"), F.max("run_id"), F.count("*")).first()
-    few = count * 16 <= config.MAX_BROADCAST_SELECTION_BYTES
-    cells = t.matrix_cells.filter(F.col("run_id").between(low, high)).join(
-        F.broadcast(runs) if few else runs, "run_id", "left_semi")
-    return Tables(spark, folder, frames={"run_files": listed, "matrix_cells": cells})
+    return Tables(spark, folder, frames={"run_files": listed, **rows_of_runs({"matrix_cells": t.matrix_cells}, runs)})
