@@ -17,13 +17,13 @@ import inspect
 from pyspark.sql import SparkSession
 
 from landledger.plans import (area, build, catalog, checks, emissions, ensemble, money,
-                              production, transitions, water)
+                              production, refresh, transitions, water)
 from landledger.sources import raw
 from landledger.sources.tables import Tables
 from landledger.streaming import jobs
 
 MODULES = [catalog, production, money, area, transitions, emissions, water, ensemble, checks,
-           build, jobs]
+           build, refresh, jobs]
 
 
 def available_queries() -> dict:
