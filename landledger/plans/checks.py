@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landledger import config
+from landledger.functions.sums import exact_sum
 from landledger.plans.catalog import (catalog, current_files, file_selection, single_year_files,
                                      superseded)
 from landledger.plans.cells import cells_of, header_at
@@ -102,8 +103,8 @@ def margin_reconciliation(spark: SparkSession, source) -> DataFrame:
     body_col = switches | (c < F.col("last_col"))
     body_row = r < F.col("last_row")
     rows = (cells.groupBy("file_id", "run_id", "base_name", "row_no", "last_row")
-            .agg(F.sum(F.when(body_col, v0).otherwise(0.0)).alias("s"),
-                 F.sum(F.when(~switches & (c == F.col("last_col")), v0).otherwise(0.0))
+            .agg(exact_sum(F.when(body_col, v0).otherwise(0.0)).alias("s"),
+                 exact_sum(F.when(~switches & (c == F.col("last_col")), v0).otherwise(0.0))
                  .alias("stored")))
     is_body_row = F.col("row_no") < F.col("last_row")
     diff = F.abs(F.col("stored") - F.col("s"))
@@ -112,12 +113,12 @@ def margin_reconciliation(spark: SparkSession, source) -> DataFrame:
     by_rows = (rows.groupBy("file_id", "run_id", "base_name")
                .agg(F.max(F.when(is_body_row, diff)).alias("row_diff_max"),
                     F.count_if(is_body_row & off & ~sw).alias("rows_off"),
-                    F.sum(F.when(is_body_row, F.col("s")).otherwise(0.0)).alias("body_sum"),
-                    F.sum(F.when(~is_body_row, F.col("stored")).otherwise(0.0)).alias("corner")))
+                    exact_sum(F.when(is_body_row, F.col("s")).otherwise(0.0)).alias("body_sum"),
+                    exact_sum(F.when(~is_body_row, F.col("stored")).otherwise(0.0)).alias("corner")))
     cols = (cells.filter(body_col)
             .groupBy("file_id", "col_no")
-            .agg(F.sum(F.when(body_row, v0).otherwise(0.0)).alias("s"),
-                 F.sum(F.when(~body_row, v0).otherwise(0.0)).alias("stored"))
+            .agg(exact_sum(F.when(body_row, v0).otherwise(0.0)).alias("s"),
+                 exact_sum(F.when(~body_row, v0).otherwise(0.0)).alias("stored"))
             .groupBy("file_id")
             .agg(F.max(F.abs(F.col("stored") - F.col("s"))).alias("col_diff_max")))
     return (by_rows.join(cols, "file_id", "left")
@@ -191,7 +192,7 @@ def unknown_labels(spark: SparkSession, source) -> DataFrame:
                                           F.col("land_use").alias("label"))
              .unionByName(t.lookup("emission_sources").select(
                  F.lit("source_code").alias("kind"), F.col("code").alias("label"))))
-    return (seen.join(F.broadcast(known), ["kind", "label"], "left_anti")
+    return (seen.join(known, ["kind", "label"], "left_anti")
             .groupBy("kind", "label")
             .agg(F.count_distinct("file_id").alias("n_files"),
                  F.count_distinct("run_id").alias("n_runs")))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landledger import config
+from landledger.functions.sums import exact_sum
 from landledger.functions.text import collapsed_label
 from landledger.operators.series import last_rows, running_total, top_k
 from landledger.plans.catalog import single_year_files
@@ -92,13 +93,13 @@ def facts(t: Tables) -> DataFrame:
     return t.memo("emission_facts", lambda: (
         allocated(t).groupBy(*FACT_KEY)
         .agg(F.first("land_use_category").alias("land_use_category"),
-             F.sum("mt").alias("mt"))
+             exact_sum("mt").alias("mt"))
         .select("run_id", "year", "sector", "land_use", "land_category",
                 "land_use_category", "irrigation", "source", "gas", "mt")))
 
 
 def _sum0(col="mt") -> F.Column:
-    return F.coalesce(F.sum(col), F.lit(0.0)).alias(col)
+    return F.coalesce(exact_sum(col), F.lit(0.0)).alias(col)
 
 
 def _check_sector(sector: str) -> None:
@@ -166,14 +167,14 @@ def emissions_by_sector(spark: SparkSession, source) -> DataFrame:
     # Each total counts for its sector and for the net row, so both come from one aggregate.
     both = totals(Tables.of(spark, source)).select(
         "run_id", "year", F.explode(F.array("sector", F.lit(config.NET_EMISSION))).alias("sector"), "mt")
-    total = F.when(F.col("sector") == config.NET_EMISSION, F.coalesce(F.sum("mt"), F.lit(0.0))).otherwise(F.sum("mt"))
+    total = F.when(F.col("sector") == config.NET_EMISSION, F.coalesce(exact_sum("mt"), F.lit(0.0))).otherwise(exact_sum("mt"))
     return both.groupBy("run_id", "year", "sector").agg(total.alias("mt"))
 
 
 def _by_label(t: Tables, sector: str) -> DataFrame:
     _check_sector(sector)
     return (categories(t).filter(F.col("sector") == sector)
-            .groupBy("run_id", "year", "category_label").agg(F.sum("mt").alias("mt")))
+            .groupBy("run_id", "year", "category_label").agg(exact_sum("mt").alias("mt")))
 
 
 def emissions_by_land_category(spark: SparkSession, source) -> DataFrame:
@@ -283,7 +284,7 @@ def emission_gas_share_change(spark: SparkSession, source) -> DataFrame:
     g = by(Tables.of(spark, source), AGL, "gas")
     gases = g.groupBy("run_id").agg(F.collect_set("gas").alias("gases"))
     years = g.groupBy("run_id", "year").agg(
-        F.sum("mt").alias("total"), F.map_from_entries(F.collect_list(F.struct("gas", "mt"))).alias("now"))
+        exact_sum("mt").alias("total"), F.map_from_entries(F.collect_list(F.struct("gas", "mt"))).alias("now"))
     w = Window.partitionBy("run_id").orderBy("year")
     pairs = (years.select("*", F.lag("year").over(w).alias("prev_year"), F.lag("total").over(w).alias("prev_total"),
                           F.lag("now").over(w).alias("before"))
@@ -332,11 +333,11 @@ def gas_allocation_check(spark: SparkSession, source) -> DataFrame:
     t = Tables.of(spark, source)
     keys = ["run_id", "year", "sector", "source"]
     before = kept_cells(t).groupBy(*keys).agg(
-        F.coalesce(F.sum(F.col("value") / 1e6), F.lit(0.0)).alias("source_mt"))
+        F.coalesce(exact_sum(F.col("value") / 1e6), F.lit(0.0)).alias("source_mt"))
     after = allocated(t).groupBy(*keys).agg(_sum0().alias("allocated_mt"))
     share_sum = (t.lookup("gas_shares").groupBy(F.col("source_name").alias("source"))
-                 .agg(F.sum("share").alias("share_sum")))
-    return (before.join(after, keys).join(F.broadcast(share_sum), "source", "left")
+                 .agg(exact_sum("share").alias("share_sum")))
+    return (before.join(after, keys).join(share_sum, "source", "left")
             .select(*keys, "source_mt", "allocated_mt",
                     F.coalesce("share_sum", F.lit(1.0)).alias("share_sum"),
                     (F.col("allocated_mt") - F.col("source_mt")).alias("diff_mt")))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landledger.functions.sums import exact_sum
 from landledger.operators.ordered import ranked, settled, unbeaten
 from landledger.operators.percentiles import approx_bands, exact_bands
 from landledger.operators.series import last_rows
@@ -141,7 +142,7 @@ def land_use_shares(t: Tables) -> DataFrame:
     labels = sorted(r[0] for r in t.lookup("land_uses").select("rollup_label").distinct().collect())
     last = last_rows(land_use_area(t), ["run_id"], "year")
     areas = (last.groupBy("run_id")
-             .agg(F.sum("area_km2").alias("total"),
+             .agg(exact_sum("area_km2").alias("total"),
                   F.map_from_entries(F.collect_list(F.struct("land_use", "area_km2"))).alias("areas"))
              .filter(F.col("total") != 0))
     share = lambda k: 100 * F.coalesce(F.try_element_at("areas", k), F.lit(0.0)) / F.col("total")
