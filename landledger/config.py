@@ -93,3 +93,7 @@ MAX_LOOKUP_BYTES = 8 * 1024 * 1024
 # scan cells or lines: the estimate is the listing's stored size, so the
 # selection itself is far smaller, and in memory at most some 100 MB.
 MAX_BROADCAST_SELECTION_BYTES = 16 * 1024 * 1024
+
+# Larger listings are counted: up to this many selected files (some 100 bytes
+# each in memory) are broadcast. That is far cheaper than to shuffle their cells.
+MAX_BROADCAST_SELECTION_ROWS = 3_000_000

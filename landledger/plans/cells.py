@@ -35,8 +35,9 @@ def cells_of(t: Tables, files: DataFrame) -> DataFrame:
     selection = files.drop("run_id")
     shapes, cells = shapes_of(t), t.matrix_cells
     shaped = file_selection(t, selection).join(shapes, "file_id")
-    # One row per selected file, so it is as small as the selection itself.
-    if is_small(selection, config.MAX_BROADCAST_SELECTION_BYTES):
+    # One row per selected file. The estimate is that of the whole listing, so a large one is counted.
+    if (is_small(selection, config.MAX_BROADCAST_SELECTION_BYTES)
+            or selection.count() <= config.MAX_BROADCAST_SELECTION_ROWS):
         shaped = F.broadcast(shaped)
     # Cells from the store are partitioned by columns that the shapes name as well.
     partitions = [c for c in shapes.columns if c != "file_id" and c in cells.columns]

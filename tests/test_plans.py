@@ -4,7 +4,8 @@ import re
 
 import pytest
 
-from landledger.plans import (area, catalog, checks, emissions, ensemble, money, production,
+from landledger import config
+from landledger.plans import (area, catalog, checks, crops, emissions, ensemble, money, production,
                               transitions, water)
 from landledger.sources.tables import Tables
 
@@ -53,3 +54,31 @@ def test_lookups_are_broadcast(spark, sf001):
 def test_projection_is_the_only_pandas_step(spark, sf001):
     p = plan(transitions.transition_projection(spark, Tables(spark, sf001)))
     assert "FlatMapGroupsInPandas" in p
+
+
+# Queries whose cells must stay where they are, however long the listing is.
+UNSHUFFLED = [
+    crops.crop_scorecard,
+]
+
+
+@pytest.mark.parametrize("query", UNSHUFFLED, ids=lambda q: q.__name__)
+def test_cells_of_a_long_listing_are_not_shuffled(spark, sf001, monkeypatch, query):
+    monkeypatch.setattr(config, "MAX_BROADCAST_SELECTION_BYTES", 0)  # as if the listing were large
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lines = plan(query(spark, Tables(spark, sf001))).splitlines()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    depth = [len(re.match(r"[\s:+|-]*", line)[0]) for line in lines]
+    scans = [i for i, line in enumerate(lines) if "FileScan" in line and "row_no" in line]
+    assert scans
+    for i in scans:
+        above, at = [], depth[i]
+        for k in range(i, -1, -1):
+            if depth[k] < at:
+                above.append(lines[k])
+                at = depth[k]
+        first = next(line for line in above if "Exchange" in line or "Join" in line and "file_id" in line)
+        assert "BroadcastHashJoin" in first
