@@ -26,7 +26,7 @@ def catalog_stream_ingest(spark: SparkSession, source,
     def handle(batch: DataFrame, epoch: int, state: str) -> None:
         merge_new_files(catalog.catalog_frame(batch), f"{state}/catalog").unpersist()
 
-    state = run_listing_job(spark, "catalog_stream", source, handle, files_per_batch)
+    state = run_listing_job(spark, "catalog_rows", source, handle, files_per_batch)
     if not table_exists(spark, f"{state}/catalog"):
         return spark.createDataFrame([], catalog.catalog_frame(
             spark.read.parquet(f"{source}/run_files.parquet")).schema)
@@ -80,7 +80,7 @@ def net_emissions_stream(spark: SparkSession, source,
             (emissions.net_of(totals).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("run_id").parquet(f"{state}/net_emissions"))
 
-    state = run_listing_job(spark, "net_emission_segments", source, handle, files_per_batch)
+    state = run_listing_job(spark, "net_emission_rows", source, handle, files_per_batch)
     out = f"{state}/net_emissions"
     if not table_exists(spark, out):
         return spark.createDataFrame([], "run_id bigint, year int, net_mt double, cum_mt double")
@@ -94,7 +94,7 @@ def emission_facts_upsert(spark: SparkSession, source,
     def handle(batch: DataFrame, epoch: int, state: str) -> None:
         _replace_years(batch, epoch, state, source, f"{state}/emission_facts", emissions.facts)
 
-    state = run_listing_job(spark, "emission_fact_segments", source, handle, files_per_batch)
+    state = run_listing_job(spark, "emission_fact_rows", source, handle, files_per_batch)
     facts = current_rows(spark, f"{state}/emission_facts")
     if facts is None:
         return emissions.facts(listed_tables(

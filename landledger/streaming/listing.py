@@ -40,17 +40,19 @@ def listing_stream(spark: SparkSession, folder: str, files_per_batch: int | None
 def merge_new_files(batch: DataFrame, table: str, key: str = "file_id") -> DataFrame:
     """Append batch rows whose key the table lacks; return the rows appended.
 
-    Keyed on file_id, so a replayed batch or a file listed twice adds
-    nothing. The check reads only the partitions (runs) the batch touches.
+    Keyed on file_id, so a replayed batch or a file listed twice adds nothing.
+    Rows are stored in order of their runs, not in a folder per run: the number of
+    files follows the amount of data, and the check still skips the files of other runs.
     """
     spark = batch.sparkSession
     rows = batch.dropDuplicates([key])
     if table_exists(spark, table):
         runs = rows.select("run_id").distinct()
-        have = spark.read.parquet(table).join(runs, "run_id", "left_semi").select(key)
+        have = rows_of_runs({"have": spark.read.parquet(table)}, runs)["have"].select(key)
         rows = rows.join(have, key, "left_anti")
     rows = rows.cache()
-    (rows.write.mode("append").partitionBy("run_id").parquet(table))
+    (rows.repartitionByRange("run_id", key).sortWithinPartitions("run_id", key)
+     .write.mode("append").parquet(table))
     return rows
 
 

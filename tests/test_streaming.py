@@ -14,7 +14,7 @@ import pytest
 from landledger.plans import catalog, emissions
 from landledger.sources.tables import TABLES
 from landledger.streaming import jobs
-from landledger.streaming.listing import listed_tables
+from landledger.streaming.listing import listed_tables, merge_new_files
 from tests.helpers import assert_same_rows, spark_rows
 
 PARTS = 5
@@ -63,3 +63,25 @@ def test_batch_reads_only_the_cells_of_its_runs(spark, odd):
     read = listed_tables(spark, odd, listing, runs).matrix_cells
     assert read.count() == cells.where(cells["run_id"].isin(chosen)).count() > 0
     assert "GreaterThanOrEqual(run_id" in read._jdf.queryExecution().executedPlan().toString()
+
+
+def _many_runs(spark):
+    """A made-up listing of 40 runs with two years each."""
+    return spark.range(80).selectExpr(
+        "id AS file_id", "id % 40 AS run_id",
+        "concat('run', id % 40, '/out_', 2011 + id div 40, '/GHG_emissions_separate_no_ag_reduction.csv') AS path",
+        "id AS size_bytes", "timestamp_ntz'2030-01-01' AS modified_at", "timestamp_ntz'2030-01-02' AS listed_at")
+
+
+def _data_files(folder):
+    return [f for _, _, files in os.walk(folder) for f in files if f.endswith(".parquet")]
+
+
+def test_stored_listing_has_few_files_whatever_the_number_of_runs(spark, tmp_path):
+    table, rows = str(tmp_path / "listed"), _many_runs(spark)
+    merge_new_files(rows.where("file_id < 60"), table).unpersist()
+    merge_new_files(rows, table).unpersist()
+    stored = spark.read.parquet(table)
+    assert sorted(r.file_id for r in stored.collect()) == list(range(80))
+    assert len(_data_files(table)) <= 8
+    assert stored.schema["run_id"].dataType.typeName() == "long"
