@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landledger import config
+from landledger.functions.paths import year_of
 from landledger.plans import catalog, emissions
-from landledger.sources.tables import Tables, table_exists
+from landledger.sources.tables import Tables, rows_of_runs, table_exists
 from landledger.streaming.listing import folder_of, listed_tables, merge_new_files, run_listing_job
 from landledger.streaming.segments import current_rows, merge_segments, replace_rows
 
@@ -44,8 +45,8 @@ def _replace_years(batch: DataFrame, epoch: int, state: str, source: str, table:
     """Replace the rows of the run-years whose sector files a batch lists.
 
     ``build`` makes the rows from the current files among everything listed so
-    far; only the cells of the runs touched are read. Returns the runs touched,
-    or None if the batch lists no sector files.
+    far for these run-years; only the cells of the runs touched are read. Returns
+    the runs touched, or None if the batch lists no sector files.
     """
     spark = batch.sparkSession
     merge_segments(spark, table, epoch)
@@ -55,9 +56,10 @@ def _replace_years(batch: DataFrame, epoch: int, state: str, source: str, table:
         keys.unpersist()
         return None
     runs = keys.select("run_id").distinct()
-    listed = spark.read.parquet(f"{state}/listed").join(runs, "run_id", "left_semi")
-    rows = build(listed_tables(spark, source, listed, runs)).join(keys, ["run_id", "year"], "left_semi")
-    replace_rows(rows, keys, table, epoch)
+    listed = rows_of_runs({"listed": spark.read.parquet(f"{state}/listed")}, runs)["listed"]
+    # A file counts for its own year only, so other years are left out before their cells are read.
+    touched = listed.withColumn("year", year_of(F.col("path"))).join(keys, ["run_id", "year"], "left_semi").drop("year")
+    replace_rows(build(listed_tables(spark, source, touched, runs)), keys, table, epoch)
     keys.unpersist()
     return runs
 

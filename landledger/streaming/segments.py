@@ -17,7 +17,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landledger import config
 from landledger.sources.shapes import finished_folders
+from landledger.sources.tables import broadcast_if_small
 
 FAN_IN = 8
 
@@ -41,11 +43,14 @@ def live_segments(spark: SparkSession, table: str, start: int = 0, end: int | No
 
 def _latest(spark: SparkSession, segments: list[str]) -> tuple[DataFrame, DataFrame]:
     """Rows that no later segment replaces, and the last batch of every key."""
+    if len(segments) == 1:  # holds nothing that was replaced
+        return spark.read.parquet(f"{segments[0]}/rows"), spark.read.parquet(f"{segments[0]}/keys")
     keys = spark.read.parquet(*[f"{s}/keys" for s in segments])
     names = [c for c in keys.columns if c != "epoch"]
     keys = keys.groupBy(*names).agg(F.max("epoch").alias("epoch"))
     rows = spark.read.parquet(*[f"{s}/rows" for s in segments])
-    return rows.join(keys, [*names, "epoch"], "left_semi").select(rows.columns), keys
+    latest = broadcast_if_small(keys, config.MAX_BROADCAST_SELECTION_BYTES)
+    return rows.join(latest, [*names, "epoch"], "left_semi").select(rows.columns), keys
 
 
 def _write(rows: DataFrame, keys: DataFrame, table: str, level: int, index: int) -> None:

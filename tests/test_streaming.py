@@ -85,3 +85,14 @@ def test_stored_listing_has_few_files_whatever_the_number_of_runs(spark, tmp_pat
     assert sorted(r.file_id for r in stored.collect()) == list(range(80))
     assert len(_data_files(table)) <= 8
     assert stored.schema["run_id"].dataType.typeName() == "long"
+
+
+def test_batch_builds_only_the_years_it_lists(spark, odd, tmp_path):
+    rows, seen, state = _many_runs(spark), [], str(tmp_path)
+
+    def build(t):
+        seen.append(sorted(r.file_id for r in t.run_files.select("file_id").collect()))
+        return t.run_files.selectExpr("run_id", "2011 AS year", "file_id")
+    for epoch, batch in enumerate([rows.where("file_id < 40"), rows.where("file_id IN (41, 45)")]):
+        jobs._replace_years(batch, epoch, state, odd, f"{state}/table", build)
+    assert set(map(tuple, seen)) == {tuple(range(40)), (41, 45)}
