@@ -75,18 +75,18 @@ def net_emissions_stream(spark: SparkSession, source,
     """
     source = folder_of(source)
     def handle(batch: DataFrame, epoch: int, state: str) -> None:
-        table = f"{state}/sector_totals"
+        table, out = f"{state}/sector_totals", f"{state}/net_emissions"
+        merge_segments(spark, out, epoch)
         runs = _replace_years(batch, epoch, state, source, table, emissions.totals)
         if runs is not None:
             totals = current_rows(spark, table).join(runs, "run_id", "left_semi")
-            (emissions.net_of(totals).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("run_id").parquet(f"{state}/net_emissions"))
+            replace_rows(emissions.net_of(totals), runs, out, epoch)
 
     state = run_listing_job(spark, "net_emission_rows", source, handle, files_per_batch)
-    out = f"{state}/net_emissions"
-    if not table_exists(spark, out):
+    net = current_rows(spark, f"{state}/net_emissions")
+    if net is None:
         return spark.createDataFrame([], "run_id bigint, year int, net_mt double, cum_mt double")
-    return spark.read.parquet(out).select(F.col("run_id").cast("bigint"), "year", "net_mt", "cum_mt")
+    return net.select("run_id", "year", "net_mt", "cum_mt")
 
 
 def emission_facts_upsert(spark: SparkSession, source,

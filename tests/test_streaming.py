@@ -96,3 +96,10 @@ def test_batch_builds_only_the_years_it_lists(spark, odd, tmp_path):
     for epoch, batch in enumerate([rows.where("file_id < 40"), rows.where("file_id IN (41, 45)")]):
         jobs._replace_years(batch, epoch, state, odd, f"{state}/table", build)
     assert set(map(tuple, seen)) == {tuple(range(40)), (41, 45)}
+
+
+def test_net_emissions_are_not_stored_run_by_run(spark, odd, tmp_path):
+    dst = str(tmp_path / "src")
+    _stage(odd, dst, PARTS)
+    net = jobs.net_emissions_stream(spark, dst)
+    assert net.select("run_id").distinct().count() > 4 >= len(net.inputFiles())
