@@ -8,7 +8,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from landledger.plans import build, emissions
+from landledger.plans import build, catalog, emissions
 from landledger.sinks import reports as sink
 from landledger.sources.tables import Tables
 
@@ -93,3 +93,10 @@ def test_wide_report_refuses_repeated_keys(spark, tmp_path):
                                "run_id long, year int, k string, v double")
     with pytest.raises(Exception, match="repeated k"):
         sink.write_wide_csv(df, str(tmp_path / "dup"), ["year"], "k", "v")
+
+
+def test_shared_tables_have_no_folder_per_run(spark, odd, tmp_path):
+    t = Tables(spark, odd)
+    build.materialise_facts(t, str(tmp_path))
+    assert not [d for _, folders, _ in os.walk(tmp_path) for d in folders if "run_id=" in d]
+    assert catalog.catalog(t).count() == catalog.catalog(Tables(spark, odd)).count() > 0
