@@ -59,6 +59,7 @@ def test_projection_is_the_only_pandas_step(spark, sf001):
 # Queries whose cells must stay where they are, however long the listing is.
 UNSHUFFLED = [
     crops.crop_scorecard,
+    money.revenue_per_area,
 ]
 
 
