@@ -60,6 +60,7 @@ def test_projection_is_the_only_pandas_step(spark, sf001):
 UNSHUFFLED = [
     crops.crop_scorecard,
     money.revenue_per_area,
+    emissions.emission_change_drivers,
 ]
 
 
