@@ -61,6 +61,7 @@ UNSHUFFLED = [
     crops.crop_scorecard,
     money.revenue_per_area,
     emissions.emission_change_drivers,
+    emissions.emission_intensity,
 ]
 
 
