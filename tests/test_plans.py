@@ -62,6 +62,7 @@ UNSHUFFLED = [
     money.revenue_per_area,
     emissions.emission_change_drivers,
     emissions.emission_intensity,
+    emissions.emission_gas_share_change,
 ]
 
 
