@@ -63,6 +63,7 @@ UNSHUFFLED = [
     emissions.emission_change_drivers,
     emissions.emission_intensity,
     emissions.emission_gas_share_change,
+    emissions.sector_detail_reconciliation,
 ]
 
 
