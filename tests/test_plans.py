@@ -64,6 +64,7 @@ UNSHUFFLED = [
     emissions.emission_intensity,
     emissions.emission_gas_share_change,
     emissions.sector_detail_reconciliation,
+    area.managed_area_adoption,
 ]
 
 
