@@ -65,6 +65,7 @@ UNSHUFFLED = [
     emissions.emission_gas_share_change,
     emissions.sector_detail_reconciliation,
     area.managed_area_adoption,
+    emissions.gas_allocation_check,
 ]
 
 
