@@ -66,6 +66,7 @@ UNSHUFFLED = [
     emissions.sector_detail_reconciliation,
     area.managed_area_adoption,
     emissions.gas_allocation_check,
+    emissions.emissions_start_end,
 ]
 
 
