@@ -67,6 +67,7 @@ UNSHUFFLED = [
     area.managed_area_adoption,
     emissions.gas_allocation_check,
     emissions.emissions_start_end,
+    area.land_use_change_yoy,
 ]
 
 
