@@ -68,6 +68,7 @@ UNSHUFFLED = [
     emissions.gas_allocation_check,
     emissions.emissions_start_end,
     area.land_use_change_yoy,
+    emissions.emissions_by_land_use,
 ]
 
 
