@@ -69,6 +69,7 @@ UNSHUFFLED = [
     emissions.emissions_start_end,
     area.land_use_change_yoy,
     emissions.emissions_by_land_use,
+    area.area_by_land_use,
 ]
 
 
