@@ -70,6 +70,7 @@ UNSHUFFLED = [
     area.land_use_change_yoy,
     emissions.emissions_by_land_use,
     area.area_by_land_use,
+    emissions.top_emission_sources,
 ]
 
 
