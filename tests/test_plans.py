@@ -71,6 +71,7 @@ UNSHUFFLED = [
     emissions.emissions_by_land_use,
     area.area_by_land_use,
     emissions.top_emission_sources,
+    emissions.emissions_by_source,
 ]
 
 
