@@ -72,6 +72,7 @@ UNSHUFFLED = [
     area.area_by_land_use,
     emissions.top_emission_sources,
     emissions.emissions_by_source,
+    emissions.category_totals,
 ]
 
 
