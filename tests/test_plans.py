@@ -73,6 +73,7 @@ UNSHUFFLED = [
     emissions.top_emission_sources,
     emissions.emissions_by_source,
     emissions.category_totals,
+    emissions.transition_penalty_emissions,
 ]
 
 
