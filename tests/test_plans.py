@@ -74,6 +74,7 @@ UNSHUFFLED = [
     emissions.emissions_by_source,
     emissions.category_totals,
     emissions.transition_penalty_emissions,
+    emissions.non_ag_sequestration,
 ]
 
 
