@@ -75,6 +75,7 @@ UNSHUFFLED = [
     emissions.category_totals,
     emissions.transition_penalty_emissions,
     emissions.non_ag_sequestration,
+    emissions.emissions_by_land_category,
 ]
 
 
