@@ -76,6 +76,7 @@ UNSHUFFLED = [
     emissions.transition_penalty_emissions,
     emissions.non_ag_sequestration,
     emissions.emissions_by_land_category,
+    emissions.abatement_by_land_category,
 ]
 
 
