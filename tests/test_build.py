@@ -100,3 +100,11 @@ def test_shared_tables_have_no_folder_per_run(spark, odd, tmp_path):
     build.materialise_facts(t, str(tmp_path))
     assert not [d for _, folders, _ in os.walk(tmp_path) for d in folders if "run_id=" in d]
     assert catalog.catalog(t).count() == catalog.catalog(Tables(spark, odd)).count() > 0
+
+
+def test_many_small_files_are_written_by_all_cores(spark, tmp_path):
+    lines = spark.range(64).selectExpr("id AS run_id", "0 AS k", "concat('run ', id) AS value")
+    sink.write_run_text(lines, str(tmp_path / "report"))
+    files = list((tmp_path / "report").glob("run_id=*/part-*"))
+    assert len(files) == 64
+    assert len({f.name.split("-")[1] for f in files}) > spark.sparkContext.defaultParallelism / 2
