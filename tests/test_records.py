@@ -2,6 +2,7 @@
 
 import csv
 import io
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -23,3 +24,12 @@ def test_records_equal_the_csv_module(spark, text):
 
 def test_null_text_has_no_records(spark):
     assert spark.range(1).select(csv_records(F.lit(None).cast("string"))).first()[0] == []
+
+
+def test_many_quoted_fields_take_time_in_proportion(spark):
+    """The text is searched for quoted fields once, not once for each of them, which would take minutes here."""
+    text = F.repeat(F.lit('"1,234",5\n'), F.col("id").cast("int") + 40_000)
+    began = time.monotonic()
+    records = spark.range(1).select(text.alias("text")).select(csv_records(F.col("text")).alias("records"))
+    assert records.select(F.size("records"), F.array_distinct("records")).first()[:] == (40_000, [["1,234", "5"]])
+    assert time.monotonic() - began < 20
